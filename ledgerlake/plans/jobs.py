@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import checks, intermediate, quality
+from ledgerlake.operators import analytics, checks, hygiene, intermediate, quality
 from ledgerlake.plans.models import build_models
 from ledgerlake.session import apply_job_settings
-from ledgerlake.sources.raw import RawTables
+from ledgerlake.sources.raw import RawTables, read_table
 
 # Stamp used by the jobs below for the quality tables' insert_date, so that
 # their output is reproducible; the pipeline itself stamps with the run time.
@@ -103,3 +103,102 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_relationships(models(spark, source_dir))
+
+
+# --- raw-data hygiene -------------------------------------------------------
+
+def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables.load(spark, source_dir)
+    return hygiene.rejected(hygiene.split_orders(raw.orders, raw.customers))
+
+
+def payments_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables.load(spark, source_dir)
+    return hygiene.rejected(hygiene.split_payments(raw.payments, raw.orders))
+
+
+def raw_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hygiene.raw_duplicate_report(RawTables.load(spark, source_dir).as_dict())
+
+
+def customer_email_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hygiene.customer_email_issues(RawTables.load(spark, source_dir).customers)
+
+
+def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return hygiene.orphan_payments(m["stg_payments"], m["stg_orders"])
+
+
+def unpaid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return hygiene.unpaid_orders(m["stg_orders"], m["stg_payments"])
+
+
+def schema_conformance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hygiene.schema_conformance_check(spark, RawTables.load(spark, source_dir).as_dict())
+
+
+def freshness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return hygiene.freshness_check(
+        read_table(spark, source_dir, "raw_orders"),
+        read_table(spark, source_dir, "order_events"),
+        read_table(spark, source_dir, "customer_updates"),
+    )
+
+
+def payment_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    orphans = hygiene.orphan_payments(m["stg_payments"], m["stg_orders"])
+    return hygiene.payment_total_reconciliation(m["stg_payments"], m["fct_orders"], orphans)
+
+
+# --- reporting --------------------------------------------------------------
+
+def monthly_revenue_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_by_method(models(spark, source_dir)["fct_orders"])
+
+
+def status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.status_by_month(models(spark, source_dir)["fct_orders"])
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(models(spark, source_dir)["stg_orders"])
+
+
+def ltv_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.ltv_by_cohort(models(spark, source_dir)["dim_customers"])
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_rfm_scores(models(spark, source_dir)["dim_customers"])
+
+
+def top_customers_by_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_customers_by_ltv(models(spark, source_dir)["dim_customers"])
+
+
+def days_between_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.days_between_orders(models(spark, source_dir)["stg_orders"])
+
+
+def daily_orders_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_orders_running_total(models(spark, source_dir)["fct_orders"])
+
+
+def return_rate_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.return_rate_by_method(models(spark, source_dir)["fct_orders"])
+
+
+def split_payment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.split_payment_orders(models(spark, source_dir)["stg_payments"])
+
+
+def payment_amount_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_amount_histogram(models(spark, source_dir)["stg_payments"])
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.new_vs_returning_customers(models(spark, source_dir)["stg_orders"])
