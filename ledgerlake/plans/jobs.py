@@ -9,11 +9,15 @@ reads back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import analytics, checks, hygiene, intermediate, quality
-from ledgerlake.plans.models import build_models
-from ledgerlake.session import apply_job_settings
+from ledgerlake.operators import analytics, approx, checks, hygiene, intermediate, quality
+from ledgerlake.plans import dictionary, refresh, storage
+from ledgerlake.plans.models import MODEL_TABLES, build_models
+from ledgerlake.plans.storage import Lake, by_date
+from ledgerlake.session import apply_job_settings, run_folder
 from ledgerlake.sources.raw import RawTables, read_table
 
 # Stamp used by the jobs below for the quality tables' insert_date, so that
@@ -202,3 +206,103 @@ def payment_amount_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.new_vs_returning_customers(models(spark, source_dir)["stg_orders"])
+
+
+# --- approximate and sampling -----------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(models(spark, source_dir)["stg_orders"])
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(models(spark, source_dir)["stg_payments"])
+
+
+def heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.heavy_hitter_customers(models(spark, source_dir)["stg_orders"])
+
+
+def stratified_payment_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.stratified_payment_sample(models(spark, source_dir)["stg_payments"])
+
+
+# --- storage and refreshes --------------------------------------------------
+
+def _stamp() -> dt.datetime:
+    return dt.datetime.fromisoformat(FIXED_AS_OF).replace(tzinfo=dt.timezone.utc)
+
+
+def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the customer dimension over an existing version, as a rerun does, and read it back."""
+    lake = Lake.fresh(spark, "materialize")
+    dim = models(spark, source_dir)["dim_customers"]
+    lake.store(dim, "dim_customers")
+    return lake.store(dim, "dim_customers")
+
+
+def partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake.fresh(spark, "partitioned")
+    return lake.store(models(spark, source_dir)["fct_orders"], "fct_orders", by_date("order_date"))
+
+
+def orc_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake.fresh(spark, "orc", file_format="orc", codec="none")
+    return lake.store(models(spark, source_dir)["stg_payments"], "stg_payments")
+
+
+def schema_routed_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    raw = RawTables.load(spark, source_dir).as_dict()
+    return storage.schema_routed_write(spark, raw, default_schema="shop", custom_schema="  shop_raw ",
+                                       location=run_folder(spark, "shop_raw"))
+
+
+def _lake_with(spark: SparkSession, source_dir: str, layers) -> tuple[Lake, RawTables]:
+    apply_job_settings(spark)
+    lake = Lake.fresh(spark, "refresh")
+    raw = RawTables.load(spark, source_dir)
+    refresh.refresh_layers(lake, raw, layers, _stamp())
+    return lake, raw
+
+
+def staging_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake, _ = _lake_with(spark, source_dir, ("raw",))
+    refresh.refresh_layers(lake, None, ("staging",), _stamp())
+    return refresh.amount_totals(lake, {"stg_customers": None, "stg_orders": None, "stg_payments": "amount"})
+
+
+def intermediate_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake, _ = _lake_with(spark, source_dir, ("raw", "staging"))
+    refresh.refresh_layers(lake, None, ("intermediate",), _stamp())
+    return refresh.amount_totals(
+        lake, {"customer_orders": None, "customer_payments": "total_amount", "order_payments": "total_amount"}
+    )
+
+
+def marts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake, _ = _lake_with(spark, source_dir, ("raw", "staging", "intermediate"))
+    refresh.refresh_layers(lake, None, ("marts",), _stamp())
+    return refresh.amount_totals(lake, {"dim_customers": "customer_lifetime_value", "fct_orders": "amount"})
+
+
+def quality_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake, _ = _lake_with(spark, source_dir, ("raw", "staging", "intermediate", "marts"))
+    refresh.refresh_layers(lake, None, ("quality",), _stamp())
+    return refresh.quality_verdicts(lake)
+
+
+def lakehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    lake = Lake.fresh(spark, "lakehouse")
+    return refresh.lakehouse_refresh(lake, RawTables.load(spark, source_dir), as_of=_stamp())
+
+
+def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared tests, run on tables stored by a refresh of the marts."""
+    lake, _ = _lake_with(spark, source_dir, ("raw", "staging", "intermediate", "marts"))
+    return refresh.run_tests(lake)
+
+
+def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake, _ = _lake_with(spark, source_dir, refresh.LAYERS)
+    return dictionary.data_dictionary(refresh.stored(lake, MODEL_TABLES))
