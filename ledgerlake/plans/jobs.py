@@ -18,6 +18,7 @@ from ledgerlake.plans import dictionary, refresh, storage
 from ledgerlake.plans.models import MODEL_TABLES, build_models
 from ledgerlake.plans.storage import Lake, by_date
 from ledgerlake.session import apply_job_settings, run_folder
+from ledgerlake.sources import csv_export
 from ledgerlake.sources.raw import RawTables, read_table
 
 # Stamp used by the jobs below for the quality tables' insert_date, so that
@@ -306,3 +307,25 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     lake, _ = _lake_with(spark, source_dir, refresh.LAYERS)
     return dictionary.data_dictionary(refresh.stored(lake, MODEL_TABLES))
+
+
+# --- CSV export files -------------------------------------------------------
+
+def _loaded_exports(spark: SparkSession, source_dir: str) -> Lake:
+    apply_job_settings(spark)
+    lines = read_table(spark, source_dir, "export_lines")
+    loaded = csv_export.load_export(spark, lines, run_folder(spark, "exports"))
+    lake = Lake.fresh(spark, "seeds")
+    for name, rows in loaded.items():
+        lake.store(rows, "seed_quarantine" if name == "quarantine" else name)
+    return lake
+
+
+def seed_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the export files into typed raw tables; shows the stored orders table."""
+    return _loaded_exports(spark, source_dir).table("raw_orders")
+
+
+def seed_csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the export files; shows the stored quarantine of rejected lines."""
+    return _loaded_exports(spark, source_dir).table("seed_quarantine")
