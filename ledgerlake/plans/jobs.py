@@ -10,6 +10,7 @@ reads back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from ledgerlake.plans import dictionary, refresh, storage
 from ledgerlake.plans.models import MODEL_TABLES, build_models
 from ledgerlake.plans.storage import Lake, by_date
 from ledgerlake.session import apply_job_settings, run_folder
-from ledgerlake.sources import csv_export
+from ledgerlake.sources import csv_export, jdbc
 from ledgerlake.sources.raw import RawTables, read_table
 
 # Stamp used by the jobs below for the quality tables' insert_date, so that
@@ -329,3 +330,19 @@ def seed_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def seed_csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the export files; shows the stored quarantine of rejected lines."""
     return _loaded_exports(spark, source_dir).table("seed_quarantine")
+
+
+# --- relational databases ---------------------------------------------------
+
+# A database inside this Spark JVM: in-memory Derby, reachable only from this process.
+DERBY_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def lake_to_jdbc(spark: SparkSession, source_dir: str, url: str | None = None,
+                 properties: dict[str, str] | None = None) -> DataFrame:
+    """Publish the order fact to a database table and read that table back."""
+    url = url or f"jdbc:derby:memory:publish_{uuid.uuid4().hex[:10]};create=true"
+    props = properties or DERBY_PROPERTIES
+    fct = models(spark, source_dir)["fct_orders"]
+    jdbc.write_table(fct, url, "FCT_ORDERS", props)
+    return jdbc.read_table(spark, url, "FCT_ORDERS", props)
