@@ -30,6 +30,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """end - start in hours, from exact microseconds, as a double."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
+
+
 def timestamp_literal(value: dt.datetime | dt.date | str) -> Column:
     """A timestamp literal; naive values are taken as UTC."""
     if isinstance(value, str):

@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import analytics, approx, checks, hygiene, intermediate, quality
-from ledgerlake.plans import dictionary, refresh, storage
+from ledgerlake.operators import analytics, approx, changes, checks, hygiene, intermediate, quality
+from ledgerlake.plans import dictionary, merge, refresh, storage
 from ledgerlake.plans.models import MODEL_TABLES, build_models
 from ledgerlake.plans.storage import Lake, by_date
 from ledgerlake.session import apply_job_settings, run_folder
@@ -346,3 +346,57 @@ def lake_to_jdbc(spark: SparkSession, source_dir: str, url: str | None = None,
     fct = models(spark, source_dir)["fct_orders"]
     jdbc.write_table(fct, url, "FCT_ORDERS", props)
     return jdbc.read_table(spark, url, "FCT_ORDERS", props)
+
+
+# --- change feeds -----------------------------------------------------------
+
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return read_table(spark, source_dir, "order_events")
+
+
+def late_events_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.late_events_report(_events(spark, source_dir))
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.order_status_transitions(changes.accepted_events(_events(spark, source_dir)))
+
+
+def order_lifecycle_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.order_lifecycle_durations(changes.accepted_events(_events(spark, source_dir)))
+
+
+def customer_snapshot_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the profile history from the change feed and store it."""
+    apply_job_settings(spark)
+    history = changes.customer_snapshot_scd2(read_table(spark, source_dir, "customer_updates"))
+    return Lake.fresh(spark, "history").store(history, "customer_history")
+
+
+def order_state_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store staged orders, merge the order change feed into them, read the table back."""
+    m = models(spark, source_dir)
+    lake = Lake.fresh(spark, "orders_merge")
+    lake.store(m["stg_orders"], "stg_orders", refresh.LAYOUTS["stg_orders"])
+    merge.merge_order_changes(lake, changes.accepted_events(_events(spark, source_dir)))
+    return lake.table("stg_orders")
+
+
+def fct_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge order changes into stored staged orders, then rewrite only the changed fact partitions."""
+    m = models(spark, source_dir)
+    lake = Lake.fresh(spark, "fct_incremental")
+    for name in ("stg_orders", "order_payments", "fct_orders"):
+        lake.store(m[name], name, refresh.LAYOUTS[name])
+    affected = merge.merge_order_changes(lake, changes.accepted_events(_events(spark, source_dir)))
+    merge.refresh_fact_partitions(lake, affected)
+    return lake.table("fct_orders")
+
+
+def customer_updates_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store staged customers, merge the profile change feed into them, read the table back."""
+    m = models(spark, source_dir)
+    lake = Lake.fresh(spark, "customers_merge")
+    lake.store(m["stg_customers"], "stg_customers", refresh.LAYOUTS["stg_customers"])
+    return merge.merge_profile_changes(lake, read_table(spark, source_dir, "customer_updates"))

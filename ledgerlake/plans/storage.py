@@ -76,7 +76,7 @@ class Lake:
         return f"`{self.schema}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.schema)
+        return self.spark.catalog.tableExists(f"{self.schema}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -123,6 +123,30 @@ class Lake:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(old)}")
         return self.table(name)
 
+    def rewrite_partitions(self, name: str, rows: DataFrame, column: str, affected: DataFrame) -> None:
+        """Replace, in place, the partitions of ``name`` whose ``column`` value is in ``affected``.
+
+        ``rows`` holds the complete new contents of those partitions. They are
+        staged first (so the rewrite does not read the files it replaces), then
+        written with dynamic partition overwrite, which touches only the
+        partitions present in ``rows``; affected partitions left without rows
+        are dropped. Other partitions are not rewritten.
+        """
+        target = self.qualified(self.current_version(name))
+        order = [f.name for f in self.spark.table(target).schema.fields]
+        staged_name = f"{name}__staged{uuid.uuid4().hex[:12]}"
+        rows.select(*order).write.format(self.file_format).saveAsTable(self.qualified(staged_name))
+        staged = self.table(staged_name)
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        staged.write.insertInto(target, overwrite=True)
+        present = staged.select(column).distinct()
+        emptied = affected.select(column).distinct().join(present, on=column, how="left_anti")
+        # One row per partition value at most: bounded by the number of partitions.
+        for row in emptied.where(F.col(column).isNotNull()).collect():
+            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{column}` = '{row[0]}')")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staged_name)}")
+        self.spark.catalog.refreshTable(target)
+
     def current_version(self, name: str) -> str | None:
         found = self.versions(name)
         return found[-1] if found else None
