@@ -21,6 +21,7 @@ from ledgerlake.plans.storage import Lake, by_date
 from ledgerlake.session import apply_job_settings, run_folder
 from ledgerlake.sources import csv_export, jdbc
 from ledgerlake.sources.raw import RawTables, read_table
+from ledgerlake.streaming import feeds
 
 # Stamp used by the jobs below for the quality tables' insert_date, so that
 # their output is reproducible; the pipeline itself stamps with the run time.
@@ -400,3 +401,32 @@ def customer_updates_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "customers_merge")
     lake.store(m["stg_customers"], "stg_customers", refresh.LAYOUTS["stg_customers"])
     return merge.merge_profile_changes(lake, read_table(spark, source_dir, "customer_updates"))
+
+
+# --- streams ----------------------------------------------------------------
+
+def _event_feed(spark: SparkSession, source_dir: str) -> str:
+    apply_job_settings(spark)
+    return feeds.single_file_glob(source_dir, "order_events")
+
+
+def order_events_bronze_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the change feed into the bronze table; returns its committed contents."""
+    source = _event_feed(spark, source_dir)
+    folder = run_folder(spark, "bronze")
+    feeds.run_bronze(spark, source, f"{folder}/events", f"{folder}/quarantine", f"{folder}/_checkpoints")
+    return feeds.read_bronze(spark, f"{folder}/events")
+
+
+def hourly_status_events_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    source = _event_feed(spark, source_dir)
+    folder = run_folder(spark, "hourly")
+    feeds.run_hourly_status(spark, source, f"{folder}/log", f"{folder}/_checkpoint")
+    return feeds.hourly_status_counts(spark, f"{folder}/log")
+
+
+def current_status_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    source = _event_feed(spark, source_dir)
+    folder = run_folder(spark, "current")
+    feeds.run_current_status(spark, source, f"{folder}/log", f"{folder}/_checkpoint")
+    return feeds.current_status_counts(spark, f"{folder}/log")
