@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -104,3 +105,40 @@ SELECT order_id,
   CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
 FROM stg_payments GROUP BY order_id
 """
+
+
+def method_column_name(value: str | None, taken: set[str]) -> str:
+    """A readable, unique column name for a payment method value as stored."""
+    if value is None:
+        base = "null_method_amount"
+    else:
+        slug = "".join(ch if ch.isalnum() else "_" for ch in value.strip().lower()).strip("_") or "empty"
+        base = f"{slug}_amount" if slug == value else f"{slug}_{zlib.crc32(value.encode()) % 10_000:04d}_amount"
+    name, n = base, 1
+    while name in taken:
+        n += 1
+        name = f"{base}_{n}"
+    taken.add(name)
+    return name
+
+
+def order_payments_dynamic_pivot(stg_payments: DataFrame, max_methods: int = 1_000) -> DataFrame:
+    """Payment split per order with one column per payment method value found in the data.
+
+    The distinct method values are computed first (a small aggregate, checked
+    against ``max_methods``); the split itself is one aggregation pass of
+    conditional sums, as in ``order_payments``, plus the total. Values compare
+    exactly, null being a value of its own.
+    """
+    methods = [r[0] for r in stg_payments.select("payment_method").distinct().limit(max_methods + 1).collect()]
+    if len(methods) > max_methods:
+        raise ValueError(f"more than {max_methods} payment method values; refusing to pivot")
+    methods.sort(key=lambda v: (v is None, v or ""))
+    taken: set[str] = {"order_id", "total_amount"}
+    amount = F.col("amount")
+    per_method = [
+        exact_sum(F.when(F.col("payment_method").eqNullSafe(F.lit(m)), amount).otherwise(F.lit(0)))
+        .alias(method_column_name(m, taken))
+        for m in methods
+    ]
+    return stg_payments.groupBy("order_id").agg(*per_method, exact_sum(amount).alias("total_amount"))

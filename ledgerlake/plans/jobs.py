@@ -14,7 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import analytics, approx, changes, checks, hygiene, intermediate, quality
+from ledgerlake.operators import (
+    analytics, approx, changes, checks, hygiene, identity, intermediate, learning, quality,
+)
 from ledgerlake.plans import dictionary, merge, refresh, storage
 from ledgerlake.plans.models import MODEL_TABLES, build_models
 from ledgerlake.plans.storage import Lake, by_date
@@ -430,3 +432,34 @@ def current_status_counts_stream(spark: SparkSession, source_dir: str) -> DataFr
     folder = run_folder(spark, "current")
     feeds.run_current_status(spark, source, f"{folder}/log", f"{folder}/_checkpoint")
     return feeds.current_status_counts(spark, f"{folder}/log")
+
+
+# --- identity, dynamic pivot and models -------------------------------------
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return identity.customer_identity_resolution(
+        read_table(spark, source_dir, "raw_customers"), read_table(spark, source_dir, "customer_updates"))
+
+
+def duplicate_customer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return identity.duplicate_customer_pairs(read_table(spark, source_dir, "raw_customers"))
+
+
+def order_payments_dynamic_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return intermediate.order_payments_dynamic_pivot(models(spark, source_dir)["stg_payments"])
+
+
+def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders scored with the chance of ending returned."""
+    m = models(spark, source_dir)
+    return learning.return_risk_model(m["fct_orders"], m["dim_customers"])[2]
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.customer_segments(models(spark, source_dir)["dim_customers"])
+
+
+def order_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.order_volume_forecast(models(spark, source_dir)["fct_orders"])
