@@ -26,10 +26,12 @@ CLOSED_STATUSES = ("completed", *RETURN_STATUSES)
 
 
 def order_features(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """One row per order id: payment mix, amount, and the customer's history."""
-    orders = fct_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.first("customer_id", ignorenulls=True).alias("customer_id"),
-        F.first("status", ignorenulls=True).alias("status"),
+    """One row per distinct (order_id, customer_id, status): payment mix, amount, customer history.
+
+    A repeated order record with another status is a row of its own, so each
+    open record is scored.
+    """
+    orders = fct_orders.where(F.col("order_id").isNotNull()).groupBy("order_id", "customer_id", "status").agg(
         F.max("amount").alias("amount"),
         *[F.max(f"{m}_amount").alias(f"{m}_amount") for m in PAYMENT_METHODS],
     )
