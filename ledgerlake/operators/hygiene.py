@@ -15,6 +15,7 @@ from ledgerlake.functions.money import as_sum, exact_sum
 from ledgerlake.functions.text import email_is_malformed, normalize_email
 from ledgerlake.operators.intermediate import STAGING_CTES
 from ledgerlake.operators.marts import MODEL_CTES
+from ledgerlake.operators.skew import salted_join
 from ledgerlake.operators.staging import stg_orders, stg_payments
 from ledgerlake.settings import ORDER_STATUSES, PAYMENT_METHODS, RAW_SCHEMAS
 
@@ -31,9 +32,8 @@ def split_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     Rules in order: null_date, bad_status (null or not an accepted status,
     exact match), null_customer, unknown_customer (no raw customer has the id).
     """
-    known = _known(raw_customers, "id", "_customer_known")
-    staged = stg_orders(raw_orders)
-    joined = staged.join(known, staged["customer_id"] == known["_key"], "left")
+    known = _known(raw_customers, "id", "_customer_known").withColumnRenamed("_key", "customer_id")
+    joined = salted_join(stg_orders(raw_orders), known, "customer_id", "left")
     reason = (
         F.when(F.col("order_date").isNull(), F.lit("null_date"))
         .when(F.col("status").isNull() | ~F.col("status").isin(list(ORDER_STATUSES)), F.lit("bad_status"))
@@ -50,9 +50,8 @@ def split_payments(raw_payments: DataFrame, raw_orders: DataFrame) -> DataFrame:
     exact match), unknown_order (no raw order has the id). Zero and negative
     amounts pass.
     """
-    known = _known(raw_orders, "id", "_order_known")
-    staged = stg_payments(raw_payments)
-    joined = staged.join(known, staged["order_id"] == known["_key"], "left")
+    known = _known(raw_orders, "id", "_order_known").withColumnRenamed("_key", "order_id")
+    joined = salted_join(stg_payments(raw_payments), known, "order_id", "left")
     reason = (
         F.when(F.col("amount").isNull(), F.lit("null_amount"))
         .when(F.col("payment_method").isNull() | ~F.col("payment_method").isin(list(PAYMENT_METHODS)),
@@ -93,7 +92,8 @@ def customer_email_issues(raw_customers: DataFrame) -> DataFrame:
     """Customer rows whose email is missing, malformed, or shared with another id.
 
     Sharing is decided per normalized email from the smallest and largest id
-    using it, computed by a grouped aggregate and joined back.
+    using it, computed by a grouped aggregate and joined back (salted, so a
+    very common address does not land in one task).
     """
     rows = raw_customers.select(F.col("id").alias("customer_id"), "email", normalize_email(F.col("email")).alias("_norm"))
     spread = rows.where(F.col("_norm").isNotNull()).groupBy("_norm").agg(
@@ -104,7 +104,7 @@ def customer_email_issues(raw_customers: DataFrame) -> DataFrame:
         .when(email_is_malformed(F.col("_norm")), F.lit("invalid"))
         .when(F.col("_shared"), F.lit("shared"))
     )
-    return (rows.join(spread, on="_norm", how="left")
+    return (salted_join(rows, spread, "_norm", "left")
             .select("customer_id", "email", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
 
@@ -112,7 +112,7 @@ def customer_email_issues(raw_customers: DataFrame) -> DataFrame:
 def orphan_payments(stg_payments_df: DataFrame, stg_orders_df: DataFrame) -> DataFrame:
     """Staged payments whose order_id matches no staged order."""
     order_ids = stg_orders_df.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return stg_payments_df.join(order_ids, on="order_id", how="left_anti").select(
+    return salted_join(stg_payments_df, order_ids, "order_id", "left_anti").select(
         "payment_id", "order_id", "payment_method", "amount"
     )
 

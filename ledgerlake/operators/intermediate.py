@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import exact_sum
+from ledgerlake.operators.skew import salted_join
 from ledgerlake.settings import PAYMENT_METHODS
 
 
 def payments_with_customer(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Every payment with its order's columns; payments of unknown orders keep nulls.
 
-    A payment pairs with every order row of its order_id. The join runs as a
-    shuffled join; adaptive execution splits the partition of a hot order.
+    A payment pairs with every order row of its order_id. An order holding a
+    large share of all payments is salted over several tasks (see
+    ``operators.skew``).
     """
     orders = stg_orders.select("order_id", "customer_id", "order_date", "status")
-    return stg_payments.join(orders, on="order_id", how="left").select(
+    return salted_join(stg_payments, orders, "order_id", "left").select(
         "payment_id", "order_id", "payment_method", "amount", "customer_id", "order_date", "status"
     )
 
