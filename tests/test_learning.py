@@ -51,3 +51,27 @@ def test_forecast_recovers_a_linear_trend(spark):
     for k, r in enumerate(out):
         assert abs(r.n_orders_forecast - (66 + k)) < 1e-3
         assert abs(r.revenue_forecast - 2 * (66 + k)) < 1e-2
+
+
+def test_return_risk_finds_a_planted_signal(spark):
+    # Made-up orders: gift-card orders are mostly returned, card orders rarely.
+    data = []
+    for i in range(4000):
+        gift = i % 2 == 0
+        returned = (i % 10 < 8) if gift else (i % 20 == 1)
+        status = "returned" if returned else ("completed" if i % 7 else "placed")
+        amt = Decimal("20.00")
+        data.append((i, i % 300, dt.date(2024, 1, 1), status, Decimal("0.00") if gift else amt,
+                     Decimal("0.00"), Decimal("0.00"), amt if gift else Decimal("0.00"), amt))
+    fact = spark.createDataFrame(data, "order_id bigint, customer_id bigint, order_date date, status string, "
+                                       "credit_card_amount decimal(28,2), coupon_amount decimal(28,2), "
+                                       "bank_transfer_amount decimal(28,2), gift_card_amount decimal(28,2), "
+                                       "amount decimal(28,2)")
+    dim = spark.createDataFrame([(c, None, None, None, dt.date(2024, 1, 1), dt.date(2024, 1, 1), 13, Decimal("1"))
+                                 for c in range(300)],
+                                "customer_id bigint, first_name string, last_name string, email string, "
+                                "first_order date, most_recent_order date, number_of_orders bigint, "
+                                "customer_lifetime_value decimal(28,2)")
+    _, held_out, _ = learning.return_risk_model(fact, dim)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out)
+    assert auc > 0.85
