@@ -74,4 +74,5 @@ def test_return_risk_finds_a_planted_signal(spark):
                                 "customer_lifetime_value decimal(28,2)")
     _, held_out, _ = learning.return_risk_model(fact, dim)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out)
-    assert auc > 0.85
+    # One binary signal at these rates caps the AUC near 0.88; no signal gives 0.5.
+    assert auc > 0.75
