@@ -371,10 +371,10 @@ def order_lifecycle_durations(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_snapshot_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the profile history from the change feed and store it."""
+    """Add the profile change feed to a stored history (here a new, empty one) and read it back."""
     apply_job_settings(spark)
-    history = changes.customer_snapshot_scd2(read_table(spark, source_dir, "customer_updates"))
-    return Lake.fresh(spark, "history").store(history, "customer_history")
+    return merge.extend_profile_history(Lake.fresh(spark, "history"),
+                                        read_table(spark, source_dir, "customer_updates"))
 
 
 def order_state_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.changes import PROFILE_COLUMNS, latest_order_changes, latest_profile_changes
+from ledgerlake.operators.changes import (
+    PROFILE_COLUMNS, customer_snapshot_scd2, latest_order_changes, latest_profile_changes,
+)
 from ledgerlake.operators.marts import fct_orders
 from ledgerlake.plans.storage import Lake, by_id
 from ledgerlake.session import checkpoint_root
@@ -94,6 +96,38 @@ def merge_profile_changes(lake: Lake, updates: DataFrame, table: str = "stg_cust
 
 
 
+
+CHANGE_LOG = "customer_change_log"
+HISTORY = "customer_history"
+
+
+def extend_profile_history(lake: Lake, updates: DataFrame) -> DataFrame:
+    """Add a batch of profile changes to the stored history, closing superseded versions.
+
+    New changes (by change_id) are appended to a stored change log. Only the
+    customers they touch are rebuilt, from all of their logged changes, so a
+    change arriving late, between two stored ones, still yields the history a
+    single full build would. Other customers' rows are kept as stored.
+    """
+    spark = lake.spark
+    checkpoint_root(spark)
+    cols = ["change_id", "customer_id", *PROFILE_COLUMNS, "op", "changed_at"]
+    batch = updates.select(*cols).dropDuplicates(["change_id"])
+    if lake.exists(CHANGE_LOG):
+        batch = batch.join(lake.table(CHANGE_LOG).select("change_id"), on="change_id", how="left_anti")
+    batch = batch.checkpoint(eager=True)
+    if lake.exists(CHANGE_LOG):
+        lake.append(batch, CHANGE_LOG)
+    else:
+        lake.store(batch, CHANGE_LOG, by_id("customer_id"))
+    touched = batch.select("customer_id").distinct()
+    rebuilt = customer_snapshot_scd2(lake.table(CHANGE_LOG).join(touched, on="customer_id", how="left_semi"))
+    if lake.exists(HISTORY):
+        kept = lake.table(HISTORY).join(touched, on="customer_id", how="left_anti")
+        rebuilt = kept.select(*rebuilt.columns).unionByName(rebuilt)
+    return lake.store(rebuilt, HISTORY, by_id("customer_id"))
+
+
 # DuckDB statements over the raw tables and feeds stating what the merges produce.
 def _sql():
     from ledgerlake.operators.changes import ACCEPTED_EVENTS_CTE

@@ -123,6 +123,13 @@ class Lake:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(old)}")
         return self.table(name)
 
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Append rows to the current version of ``name`` in place (columns by name)."""
+        target = self.qualified(self.current_version(name))
+        order = [f.name for f in self.spark.table(target).schema.fields]
+        rows.select(*order).write.insertInto(target, overwrite=False)
+        self.spark.catalog.refreshTable(target)
+
     def rewrite_partitions(self, name: str, rows: DataFrame, column: str, affected: DataFrame) -> None:
         """Replace, in place, the partitions of ``name`` whose ``column`` value is in ``affected``.
 

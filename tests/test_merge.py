@@ -111,3 +111,16 @@ def test_accepted_events_rules(spark, n):
                                   ev(2, 1, 2, "delete", "placed"), ev(3, 1, 2, "delete", None),
                                   ev(4, 1, 3, "upsert", "placed"), ev(5, 1, 3, "update", "placed ")], EVENTS)
     assert sorted(r.event_id for r in accepted_events(feed).collect()) == [1, 3]
+
+
+def test_history_in_batches_equals_full_build(spark, sf_small):
+    updates = spark.read.parquet(f"{sf_small}/customer_updates.parquet")
+    times = sorted(r.changed_at for r in updates.select("changed_at").collect())
+    cut = times[len(times) // 2]
+    late = updates.where("changed_at >= '{0}'".format(cut)).orderBy("change_id").limit(5)
+    lake = Lake.fresh(spark, "history_test")
+    merge.extend_profile_history(lake, updates.where(updates.changed_at >= cut).exceptAll(late))
+    merge.extend_profile_history(lake, updates.where(updates.changed_at < cut))
+    merge.extend_profile_history(lake, late.unionByName(late))
+    merge.extend_profile_history(lake, updates)
+    assert rows(lake.table("customer_history")) == rows(customer_snapshot_scd2(updates))
