@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_literal, month_start
 from ledgerlake.functions.money import as_sum, exact_sum
-from ledgerlake.functions.ranking import count_strictly_below
+from ledgerlake.functions.ranking import exclusive_prefix_sum
 from ledgerlake.operators.intermediate import STAGING_CTES
 from ledgerlake.operators.marts import MODEL_CTES
+from ledgerlake.operators.skew import salted_join
+from ledgerlake.session import checkpoint_root
 from ledgerlake.settings import PAYMENT_METHODS, RETURN_STATUSES
 
 
@@ -78,16 +80,14 @@ def ltv_by_cohort(dim_customers: DataFrame) -> DataFrame:
     return grouped.withColumn("avg_ltv", F.col("total_ltv").cast("double") / F.col("n_customers"))
 
 
-def _quintile(below: str, total: str):
-    return (F.floor(F.lit(5) * F.col(below) / F.col(total)) + 1).cast("int")
-
-
 def customer_rfm_scores(dim_customers: DataFrame, as_of: dt.date | str = dt.date(2025, 1, 1)) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 for every customer with orders.
 
     score = 1 + floor(5 * s / n), s being the number of customers with a
-    strictly smaller value (strictly larger recency). The counts below come
-    from a distributed prefix sum over distinct values, not a global window.
+    strictly smaller value (strictly larger recency). All three metrics are
+    ranked in one distributed prefix sum over distinct (metric, value) pairs,
+    not a global window; the per-value counts are joined back with hot values
+    salted.
     """
     base = distinct_customers(dim_customers).where(F.col("most_recent_order").isNotNull()).select(
         "customer_id",
@@ -95,21 +95,28 @@ def customer_rfm_scores(dim_customers: DataFrame, as_of: dt.date | str = dt.date
         F.col("number_of_orders").alias("frequency"),
         F.coalesce(F.col("customer_lifetime_value"), as_sum(F.lit(0))).alias("monetary"),
     )
-    r = count_strictly_below(base.select("customer_id", "recency_days"), "recency_days", descending=True,
-                             out="r_below", total_out="n")
-    f = count_strictly_below(base.select("customer_id", "frequency"), "frequency", out="f_below",
-                             total_out="n_f")
-    m = count_strictly_below(base.select("customer_id", "monetary"), "monetary", out="m_below",
-                             total_out="n_m")
-    scored = (base.join(r.select("customer_id", "r_below", "n"), "customer_id")
-              .join(f.select("customer_id", "f_below"), "customer_id")
-              .join(m.select("customer_id", "m_below"), "customer_id"))
-    return scored.select(
-        "customer_id", "recency_days", "frequency", "monetary",
-        _quintile("r_below", "n").alias("r_score"),
-        _quintile("f_below", "n").alias("f_score"),
-        _quintile("m_below", "n").alias("m_score"),
-    )
+    # One row per customer, read several times below: materialize it once.
+    checkpoint_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
+    # One row per (customer, metric); recency is negated so "smaller" means "more recent days away".
+    metrics = base.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("r").alias("metric"), (-F.col("recency_days")).cast("decimal(38,2)").alias("value")),
+        F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("decimal(38,2)").alias("value")),
+        F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("decimal(38,2)").alias("value")),
+    )).alias("_m")).select("customer_id", "_m.metric", "_m.value")
+    counts = metrics.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = exclusive_prefix_sum(counts, F.struct("metric", "value"), "_n", "_before", "_all")
+    starts = ranked.groupBy("metric").agg(F.min("_before").alias("_start"), F.sum("_n").alias("_total"))
+    below = ranked.join(starts, on="metric").select(
+        "metric", "value", (F.col("_before") - F.col("_start")).alias("_below"), "_total")
+    per_customer = salted_join(metrics.withColumn("_key", F.concat_ws("|", "metric", F.col("value").cast("string"))),
+                               below.withColumn("_key", F.concat_ws("|", "metric", F.col("value").cast("string")))
+                               .drop("metric", "value"), "_key", "inner")
+    score = (F.floor(F.lit(5) * F.col("_below") / F.col("_total")) + 1).cast("int")
+    scores = per_customer.groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("metric") == m, score)).alias(f"{m}_score") for m in ("r", "f", "m")])
+    return base.join(scores, on="customer_id").select(
+        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 def top_customers_by_ltv(dim_customers: DataFrame, k: int = 100) -> DataFrame:
