@@ -101,8 +101,21 @@ def check_unique(tables: Mapping[str, DataFrame],
 
 def check_not_null(tables: Mapping[str, DataFrame],
                    columns: Sequence[tuple[str, str]] = NOT_NULL_COLUMNS) -> DataFrame:
-    """Null count of every column declared not null, one row each."""
-    return _union([_tag(null_count(tables[t], c), t, c, "n_null") for t, c in columns])
+    """Null count of every column declared not null, one row each.
+
+    Columns of one table are counted in a single aggregate pass over it.
+    """
+    by_table: dict[str, list[str]] = {}
+    for t, c in columns:
+        by_table.setdefault(t, []).append(c)
+    frames = []
+    for t, cols in by_table.items():
+        counts = tables[t].agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"_n{i}")
+                                 for i, c in enumerate(cols)])
+        stacked = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(cols))
+        frames.append(counts.selectExpr(f"'{t}' AS table_name",
+                                        f"stack({len(cols)}, {stacked}) AS (column_name, n_null)"))
+    return _union(frames)
 
 
 def check_accepted_values(tables: Mapping[str, DataFrame],
