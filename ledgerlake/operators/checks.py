@@ -53,11 +53,6 @@ def duplicated_values(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def null_count(rows: DataFrame, column: str) -> DataFrame:
-    """One row: the number of rows whose column is null (0 for no rows)."""
-    return rows.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("n_null"))
-
-
 def rejected_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """Distinct non-null values outside ``accepted`` (exact match), with their row count."""
     return (
@@ -151,9 +146,8 @@ def check_suite(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     count_rows = F.count(F.lit(1))
     frames = [row(duplicated_values(tables[t], c), t, c, "unique", count_rows) for t, c in UNIQUE_COLUMNS]
-    frames += [
-        row(tables[t], t, c, "not_null", F.count_if(F.col(c).isNull())) for t, c in NOT_NULL_COLUMNS
-    ]
+    frames.append(check_not_null(tables).select(
+        "table_name", "column_name", F.lit("not_null").alias("check_name"), F.col("n_null").alias("failures")))
     frames += [
         row(rejected_values(tables[t], c, v), t, c, "accepted_values", count_rows) for t, c, v in ACCEPTED_VALUES
     ]
