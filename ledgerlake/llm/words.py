@@ -83,7 +83,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         part = (total[np.minimum(ends[first:last], high) - low] - total[begin - low]) * _INVERSE_POWER[begin - low]
         shift = begin - starts[first:last]  # over 0 where the span began in an earlier block
         for k in np.flatnonzero(shift):
-            part[k] *= np.uint64(pow(int(_BASE), int(shift[k]), 1 << 64))
+            part[k] = int(part[k]) * pow(int(_BASE), int(shift[k]), 1 << 64) % (1 << 64)
         out[first:last] += part
     return mix(out ^ (ends - starts).astype(np.uint64))
 
