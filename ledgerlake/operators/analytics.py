@@ -12,7 +12,6 @@ from ledgerlake.functions.dates import date_literal, month_start
 from ledgerlake.functions.money import as_sum, exact_sum
 from ledgerlake.functions.ranking import exclusive_prefix_sum
 from ledgerlake.operators.intermediate import STAGING_CTES
-from ledgerlake.operators.marts import MODEL_CTES
 from ledgerlake.operators.skew import salted_join
 from ledgerlake.session import checkpoint_root
 from ledgerlake.settings import PAYMENT_METHODS, RETURN_STATUSES
@@ -234,7 +233,7 @@ def new_vs_returning_customers(stg_orders: DataFrame) -> DataFrame:
 
 
 # DuckDB statements over the raw tables stating what each report returns.
-MONTHLY_REVENUE_BY_METHOD_SQL = MODEL_CTES + """
+MONTHLY_REVENUE_BY_METHOD_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_orders,
        sum(credit_card_amount)::DECIMAL(28,2) AS credit_card_amount, sum(coupon_amount)::DECIMAL(28,2) AS coupon_amount,
        sum(bank_transfer_amount)::DECIMAL(28,2) AS bank_transfer_amount, sum(gift_card_amount)::DECIMAL(28,2) AS gift_card_amount,
@@ -242,7 +241,7 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n_ord
 FROM fct_orders GROUP BY 1
 """
 
-STATUS_BY_MONTH_SQL = MODEL_CTES + """
+STATUS_BY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, status, count(*) AS n_orders,
        sum(amount)::DECIMAL(28,2) AS amount
 FROM fct_orders GROUP BY 1, 2
@@ -260,20 +259,20 @@ FROM m JOIN c USING (customer_id) GROUP BY 1, 2
 """
 
 _DISTINCT_DIM = """
-, dc AS (
+WITH dc AS (
   SELECT customer_id, max(first_order) AS first_order, max(most_recent_order) AS most_recent_order,
          max(number_of_orders) AS number_of_orders, max(customer_lifetime_value) AS customer_lifetime_value
   FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id
 )"""
 
-LTV_BY_COHORT_SQL = MODEL_CTES + _DISTINCT_DIM + """
+LTV_BY_COHORT_SQL = _DISTINCT_DIM + """
 SELECT CAST(date_trunc('month', first_order) AS DATE) AS cohort_month, count(*) AS n_customers,
        coalesce(sum(customer_lifetime_value), 0)::DECIMAL(28,2) AS total_ltv,
        CAST(coalesce(sum(customer_lifetime_value), 0) AS DOUBLE) / count(*) AS avg_ltv
 FROM dc WHERE first_order IS NOT NULL GROUP BY 1
 """
 
-CUSTOMER_RFM_SCORES_SQL = MODEL_CTES + _DISTINCT_DIM + """
+CUSTOMER_RFM_SCORES_SQL = _DISTINCT_DIM + """
 , b AS (
   SELECT customer_id, CAST(DATE '2025-01-01' - most_recent_order AS INTEGER) AS recency_days,
          number_of_orders AS frequency, coalesce(customer_lifetime_value, 0)::DECIMAL(28,2) AS monetary
@@ -286,7 +285,7 @@ SELECT customer_id, recency_days, frequency, monetary,
 FROM b
 """
 
-TOP_CUSTOMERS_BY_LTV_SQL = MODEL_CTES + _DISTINCT_DIM + """
+TOP_CUSTOMERS_BY_LTV_SQL = _DISTINCT_DIM + """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY customer_lifetime_value DESC, customer_id) AS INTEGER) AS position,
          customer_id, customer_lifetime_value, number_of_orders
@@ -302,8 +301,8 @@ SELECT customer_id, count(*) AS n_gaps, avg(gap)::DOUBLE AS avg_gap_days, max(ga
 FROM g WHERE gap IS NOT NULL GROUP BY 1
 """
 
-DAILY_ORDERS_RUNNING_TOTAL_SQL = MODEL_CTES + """
-, d AS (SELECT order_date, count(*) AS n_orders, sum(amount)::DECIMAL(28,2) AS amount
+DAILY_ORDERS_RUNNING_TOTAL_SQL = """
+WITH d AS (SELECT order_date, count(*) AS n_orders, sum(amount)::DECIMAL(28,2) AS amount
         FROM fct_orders WHERE order_date IS NOT NULL GROUP BY 1)
 SELECT order_date, n_orders, amount,
        sum(amount) OVER (ORDER BY order_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(38,2)
@@ -311,7 +310,7 @@ SELECT order_date, n_orders, amount,
 FROM d
 """
 
-RETURN_RATE_BY_METHOD_SQL = MODEL_CTES + "\n" + "\nUNION ALL\n".join(
+RETURN_RATE_BY_METHOD_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{m}' AS payment_method, count(*) FILTER (WHERE {m}_amount <> 0) AS n_orders,
        count(*) FILTER (WHERE {m}_amount <> 0 AND status IN ('returned', 'return_pending')) AS n_returned,
        CAST(count(*) FILTER (WHERE {m}_amount <> 0 AND status IN ('returned', 'return_pending')) AS DOUBLE)

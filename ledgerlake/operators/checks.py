@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.marts import MODEL_CTES
 from ledgerlake.settings import ORDER_STATUSES, PAYMENT_METHODS
 
 # The project's declared tests: (table, column) pairs, lists and relationships.
@@ -161,32 +160,32 @@ def check_suite(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-# DuckDB statements over the raw tables stating what each check returns.
-CHECK_UNIQUE_SQL = MODEL_CTES + "\n" + "\nUNION ALL\n".join(
+# DuckDB statements over the built tables stating what each check returns.
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS BIGINT) AS value, count(*) AS n_records "
     f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
     for t, c in UNIQUE_COLUMNS
 )
 
-CHECK_NOT_NULL_SQL = MODEL_CTES + "\n" + "\nUNION ALL\n".join(
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM {t}"
     for t, c in NOT_NULL_COLUMNS
 )
 
-CHECK_ACCEPTED_VALUES_SQL = MODEL_CTES + "\n" + "\nUNION ALL\n".join(
+CHECK_ACCEPTED_VALUES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS n_records FROM {t} "
     f"WHERE {c} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {c}"
     for t, c, values in ACCEPTED_VALUES
 )
 
-CHECK_RELATIONSHIPS_SQL = MODEL_CTES + "\n" + "\nUNION ALL\n".join(
+CHECK_RELATIONSHIPS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(ch.{c} AS BIGINT) AS value, count(*) AS n_records "
     f"FROM {t} ch WHERE ch.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = ch.{c}) "
     f"GROUP BY ch.{c}"
     for t, c, pt, pc in RELATIONSHIPS
 )
 
-CHECK_SUITE_SQL = MODEL_CTES + ", suite AS (\n" + "\nUNION ALL\n".join(
+CHECK_SUITE_SQL = "WITH suite AS (\n" + "\nUNION ALL\n".join(
     [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS check_name, "
      f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
      for t, c in UNIQUE_COLUMNS]

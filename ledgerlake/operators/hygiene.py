@@ -14,7 +14,6 @@ from ledgerlake.functions.dates import date_literal, utc_date, utc_midnight
 from ledgerlake.functions.money import as_sum, exact_sum
 from ledgerlake.functions.text import email_is_malformed, normalize_email
 from ledgerlake.operators.intermediate import STAGING_CTES
-from ledgerlake.operators.marts import MODEL_CTES
 from ledgerlake.operators.skew import salted_join
 from ledgerlake.operators.staging import stg_orders, stg_payments
 from ledgerlake.settings import ORDER_STATUSES, PAYMENT_METHODS, RAW_SCHEMAS
@@ -258,8 +257,8 @@ SELECT 'customer_updates', CAST(max(changed_at) AS TIMESTAMP),
        CAST(DATE '2025-01-01' - CAST(CAST(max(changed_at) AS TIMESTAMP) AS DATE) AS BIGINT) FROM customer_updates
 """
 
-PAYMENT_TOTAL_RECONCILIATION_SQL = MODEL_CTES + """
-, t AS (
+PAYMENT_TOTAL_RECONCILIATION_SQL = """
+WITH t AS (
   SELECT (SELECT coalesce(sum(amount), 0) FROM stg_payments)::DECIMAL(28,2) AS staged_total,
          (SELECT coalesce(sum(amount), 0) FROM fct_orders)::DECIMAL(28,2) AS fact_total,
          (SELECT coalesce(sum(amount), 0) FROM stg_payments p

@@ -124,17 +124,14 @@ def method_column_name(value: str | None, taken: set[str]) -> str:
     return name
 
 
-def order_payments_dynamic_pivot(stg_payments: DataFrame, max_methods: int = 1_000) -> DataFrame:
+def order_payments_dynamic_pivot(stg_payments: DataFrame) -> DataFrame:
     """Payment split per order with one column per payment method value found in the data.
 
-    The distinct method values are computed first (a small aggregate, checked
-    against ``max_methods``); the split itself is one aggregation pass of
+    The distinct method values, which become columns, are computed first; the split itself is one aggregation pass of
     conditional sums, as in ``order_payments``, plus the total. Values compare
     exactly, null being a value of its own.
     """
-    methods = [r[0] for r in stg_payments.select("payment_method").distinct().limit(max_methods + 1).collect()]
-    if len(methods) > max_methods:
-        raise ValueError(f"more than {max_methods} payment method values; refusing to pivot")
+    methods = [r[0] for r in stg_payments.select("payment_method").distinct().collect()]
     methods.sort(key=lambda v: (v is None, v or ""))
     taken: set[str] = {"order_id", "total_amount"}
     amount = F.col("amount")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import zero_if_null
-from ledgerlake.operators.intermediate import ORDER_PAYMENTS_SQL, STAGING_CTES
 from ledgerlake.settings import PAYMENT_METHODS
 
 DIM_CUSTOMERS_COLUMNS = (
@@ -51,34 +50,3 @@ def fct_orders(stg_orders: DataFrame, order_payments: DataFrame,
         *[zero_if_null(F.col(f"{m}_amount")).alias(f"{m}_amount") for m in methods],
         zero_if_null(F.col("total_amount")).alias("amount"),
     )
-
-
-# DuckDB statements over the raw tables stating what each mart holds.
-MODEL_CTES = STAGING_CTES + """, customer_orders AS (
-  SELECT customer_id, min(order_date) AS first_order, max(order_date) AS most_recent_order,
-         count(order_id) AS number_of_orders
-  FROM stg_orders GROUP BY customer_id
-), customer_payments AS (
-  SELECT o.customer_id, CAST(sum(p.amount) AS DECIMAL(28,2)) AS total_amount
-  FROM stg_payments p LEFT JOIN stg_orders o ON p.order_id = o.order_id
-  GROUP BY o.customer_id
-), order_payments AS (""" + ORDER_PAYMENTS_SQL.replace(STAGING_CTES, "") + """
-), dim_customers AS (
-  SELECT c.customer_id, c.first_name, c.last_name, c.email, co.first_order, co.most_recent_order,
-         co.number_of_orders, cp.total_amount AS customer_lifetime_value
-  FROM stg_customers c
-  LEFT JOIN customer_orders co ON c.customer_id = co.customer_id
-  LEFT JOIN customer_payments cp ON c.customer_id = cp.customer_id
-), fct_orders AS (
-  SELECT o.order_id, o.customer_id, o.order_date, o.status,
-         coalesce(op.credit_card_amount, 0)::DECIMAL(28,2) AS credit_card_amount,
-         coalesce(op.coupon_amount, 0)::DECIMAL(28,2) AS coupon_amount,
-         coalesce(op.bank_transfer_amount, 0)::DECIMAL(28,2) AS bank_transfer_amount,
-         coalesce(op.gift_card_amount, 0)::DECIMAL(28,2) AS gift_card_amount,
-         coalesce(op.total_amount, 0)::DECIMAL(28,2) AS amount
-  FROM stg_orders o LEFT JOIN order_payments op ON o.order_id = op.order_id
-)"""
-
-DIM_CUSTOMERS_SQL = MODEL_CTES + "\nSELECT * FROM dim_customers\n"
-
-FCT_ORDERS_SQL = MODEL_CTES + "\nSELECT * FROM fct_orders\n"

@@ -116,14 +116,21 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- raw-data hygiene -------------------------------------------------------
 
+def _stored_split(spark: SparkSession, split: DataFrame, name: str) -> DataFrame:
+    """Store the accepted rows as ``name`` and the rejected ones beside them; returns the stored quarantine."""
+    lake = Lake.fresh(spark, "quarantine")
+    lake.store(hygiene.accepted(split), name)
+    return lake.store(hygiene.rejected(split), f"{name}_quarantine")
+
+
 def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables.load(spark, source_dir)
-    return hygiene.rejected(hygiene.split_orders(raw.orders, raw.customers))
+    return _stored_split(spark, hygiene.split_orders(raw.orders, raw.customers), "raw_orders")
 
 
 def payments_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables.load(spark, source_dir)
-    return hygiene.rejected(hygiene.split_payments(raw.payments, raw.orders))
+    return _stored_split(spark, hygiene.split_payments(raw.payments, raw.orders), "raw_payments")
 
 
 def raw_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,8 +399,8 @@ def fct_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "fct_incremental")
     for name in ("stg_orders", "order_payments", "fct_orders"):
         lake.store(m[name], name, refresh.LAYOUTS[name])
-    affected = merge.merge_order_changes(lake, changes.accepted_events(_events(spark, source_dir)))
-    merge.refresh_fact_partitions(lake, affected)
+    merge.merge_order_changes(lake, changes.accepted_events(_events(spark, source_dir)))
+    merge.refresh_fact_partitions(lake)
     return lake.table("fct_orders")
 
 

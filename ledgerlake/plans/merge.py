@@ -20,6 +20,8 @@ from ledgerlake.session import checkpoint_root
 
 ORDER_VERSIONS = "order_change_versions"
 CUSTOMER_VERSIONS = "customer_change_versions"
+PENDING_DATES = "order_dates_to_refresh"
+PENDING_CUSTOMERS = "customers_to_refresh"
 
 
 def _newer_order_changes(lake: Lake, events: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def merge_order_changes(lake: Lake, events: DataFrame, table: str = "stg_orders"
     A delete removes every row of the order; otherwise all its rows are
     replaced by one row from the event. Only the order_date partitions holding
     a replaced row or receiving a new one are rewritten. Returns those
-    partition dates (materialized before the rewrite).
+    partition dates (materialized before the rewrite). The dates are also noted
+    for the order fact before anything is rewritten, so that a rerun after a
+    stop still refreshes them.
     """
     changes = _newer_order_changes(lake, events)
     base = lake.table(table)
@@ -56,6 +60,7 @@ def merge_order_changes(lake: Lake, events: DataFrame, table: str = "stg_orders"
     replaced = base.join(changed, on="order_id", how="left_semi")
     affected = replaced.select("order_date").unionByName(upserts.select("order_date")).distinct() \
         .checkpoint(eager=True)
+    _note_pending(lake, PENDING_DATES, affected)
     kept = base.join(affected, base["order_date"].eqNullSafe(affected["order_date"]), "left_semi") \
         .join(changed, on="order_id", how="left_anti")
     lake.rewrite_partitions(table, kept.unionByName(upserts), "order_date", affected)
@@ -63,12 +68,23 @@ def merge_order_changes(lake: Lake, events: DataFrame, table: str = "stg_orders"
     return affected
 
 
-def refresh_fact_partitions(lake: Lake, affected: DataFrame, fact: str = "fct_orders",
-                            orders: str = "stg_orders", payments: str = "order_payments") -> None:
-    """Rebuild only the given order_date partitions of the order fact from stored inputs."""
+def _note_pending(lake: Lake, name: str, keys: DataFrame) -> None:
+    """Add keys to a stored list of what later tables still have to take over."""
+    if lake.exists(name):
+        keys = lake.table(name).unionByName(keys).distinct()
+    lake.store(keys, name)
+
+
+def refresh_fact_partitions(lake: Lake, fact: str = "fct_orders", orders: str = "stg_orders",
+                            payments: str = "order_payments") -> None:
+    """Rebuild the order_date partitions of the order fact that merges have changed since its last refresh."""
+    if not lake.exists(PENDING_DATES):
+        return
+    affected = lake.table(PENDING_DATES).checkpoint(eager=True)
     staged = lake.table(orders)
     scope = staged.join(affected, staged["order_date"].eqNullSafe(affected["order_date"]), "left_semi")
     lake.rewrite_partitions(fact, fct_orders(scope, lake.table(payments)), "order_date", affected)
+    lake.store(affected.limit(0), PENDING_DATES)
 
 
 def merge_profile_changes(lake: Lake, updates: DataFrame, table: str = "stg_customers") -> DataFrame:
@@ -95,8 +111,6 @@ def merge_profile_changes(lake: Lake, updates: DataFrame, table: str = "stg_cust
     return merged
 
 
-
-
 CHANGE_LOG = "customer_change_log"
 HISTORY = "customer_history"
 
@@ -107,7 +121,8 @@ def extend_profile_history(lake: Lake, updates: DataFrame) -> DataFrame:
     New changes (by change_id) are appended to a stored change log. Only the
     customers they touch are rebuilt, from all of their logged changes, so a
     change arriving late, between two stored ones, still yields the history a
-    single full build would. Other customers' rows are kept as stored.
+    single full build would. Other customers' rows are kept as stored. The
+    customers are noted before the log grows, so a rerun after a stop rebuilds them.
     """
     spark = lake.spark
     checkpoint_root(spark)
@@ -116,22 +131,24 @@ def extend_profile_history(lake: Lake, updates: DataFrame) -> DataFrame:
     if lake.exists(CHANGE_LOG):
         batch = batch.join(lake.table(CHANGE_LOG).select("change_id"), on="change_id", how="left_anti")
     batch = batch.checkpoint(eager=True)
+    _note_pending(lake, PENDING_CUSTOMERS, batch.select("customer_id").distinct())
     if lake.exists(CHANGE_LOG):
         lake.append(batch, CHANGE_LOG)
     else:
         lake.store(batch, CHANGE_LOG, by_id("customer_id"))
-    touched = batch.select("customer_id").distinct()
+    touched = lake.table(PENDING_CUSTOMERS)
     rebuilt = customer_snapshot_scd2(lake.table(CHANGE_LOG).join(touched, on="customer_id", how="left_semi"))
     if lake.exists(HISTORY):
         kept = lake.table(HISTORY).join(touched, on="customer_id", how="left_anti")
         rebuilt = kept.select(*rebuilt.columns).unionByName(rebuilt)
-    return lake.store(rebuilt, HISTORY, by_id("customer_id"))
+    history = lake.store(rebuilt, HISTORY, by_id("customer_id"))
+    lake.store(touched.limit(0), PENDING_CUSTOMERS)
+    return history
 
 
 # DuckDB statements over the raw tables and feeds stating what the merges produce.
 def _sql():
     from ledgerlake.operators.changes import ACCEPTED_EVENTS_CTE
-    from ledgerlake.operators.marts import MODEL_CTES
     latest = """
 , latest AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY version DESC, event_id DESC) = 1)
 , merged AS (
@@ -141,18 +158,6 @@ def _sql():
   SELECT order_id, user_id, order_date, status FROM latest WHERE op <> 'delete'
 )"""
     state = ACCEPTED_EVENTS_CTE + latest + "\nSELECT * FROM merged\n"
-    fct_ctes = MODEL_CTES.split(", order_payments AS (")[1].split("), dim_customers AS (")[0]
-    payments = MODEL_CTES.split("), stg_payments AS (")[1].split("), customer_orders AS (")[0]
-    incremental = (ACCEPTED_EVENTS_CTE + latest + ", stg_payments AS (" + payments + "), order_payments AS ("
-                   + fct_ctes + ")" + """
-SELECT o.order_id, o.customer_id, o.order_date, o.status,
-       coalesce(op.credit_card_amount, 0)::DECIMAL(28,2) AS credit_card_amount,
-       coalesce(op.coupon_amount, 0)::DECIMAL(28,2) AS coupon_amount,
-       coalesce(op.bank_transfer_amount, 0)::DECIMAL(28,2) AS bank_transfer_amount,
-       coalesce(op.gift_card_amount, 0)::DECIMAL(28,2) AS gift_card_amount,
-       coalesce(op.total_amount, 0)::DECIMAL(28,2) AS amount
-FROM merged o LEFT JOIN order_payments op ON o.order_id = op.order_id
-""")
     customers = """
 WITH u AS (SELECT DISTINCT * FROM customer_updates),
 latest AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1)
@@ -161,7 +166,7 @@ WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.customer_id = c.id)
 UNION ALL
 SELECT customer_id, first_name, last_name, email FROM latest WHERE op <> 'delete'
 """
-    return state, incremental, customers
+    return state, customers
 
 
-ORDER_STATE_MERGE_SQL, FCT_ORDERS_INCREMENTAL_SQL, CUSTOMER_UPDATES_MERGE_SQL = _sql()
+ORDER_STATE_MERGE_SQL, CUSTOMER_UPDATES_MERGE_SQL = _sql()

@@ -154,12 +154,7 @@ def quality_verdicts(lake: Lake) -> DataFrame:
     return rc.unionByName(sd)
 
 
-# DuckDB statements over the raw tables stating what each refresh reports.
-def _model_sql():
-    from ledgerlake.operators.marts import MODEL_CTES
-    return MODEL_CTES
-
-
+# DuckDB statements over the built tables stating what each refresh reports.
 def _counts_sql(rows: Sequence[tuple[str, str, str | None]], with_layer: bool) -> str:
     parts = []
     for layer, name, column in rows:
@@ -167,7 +162,7 @@ def _counts_sql(rows: Sequence[tuple[str, str, str | None]], with_layer: bool) -
         head = f"'{layer}' AS layer, " if with_layer else ""
         tail = "" if with_layer else f", {total} AS amount_total"
         parts.append(f"SELECT {head}'{name}' AS table_name, count(*) AS row_count{tail} FROM {name}")
-    return _model_sql() + "\n" + "\nUNION ALL\n".join(parts)
+    return "\nUNION ALL\n".join(parts)
 
 
 STAGING_REFRESH_SQL = _counts_sql(
@@ -182,9 +177,9 @@ MARTS_REFRESH_SQL = _counts_sql(
 
 def layer_counts_sql(layers: Sequence[str] = LAYERS) -> str:
     """DuckDB statement of the row count of every table in the given layers."""
-    quality_ctes = (", row_count_check AS (SELECT 1 AS one),"
+    quality_ctes = ("WITH row_count_check AS (SELECT 1 AS one),"
                     " status_distribution AS (SELECT DISTINCT status FROM fct_orders)\n")
-    return _model_sql() + quality_ctes + "\nUNION ALL\n".join(
+    return quality_ctes + "\nUNION ALL\n".join(
         f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {name}"
         for layer in layers for name in LAYER_TABLES[layer])
 

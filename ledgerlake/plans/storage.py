@@ -21,6 +21,7 @@ from ledgerlake.session import run_folder, run_schema_name
 # Default file codec per format: uncompressed files.
 UNCOMPRESSED = {"parquet": "uncompressed", "orc": "none"}
 _VERSION_MARK = "__v"
+_SERVED = "served_version"
 PARTITIONED_WRITE_TASKS_PER_SHUFFLE_PARTITION = 4
 
 
@@ -121,7 +122,8 @@ class Lake:
         writer.saveAsTable(self.qualified(version))
         columns = ", ".join(f"`{c}`" for c in rows.columns)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {columns} FROM {self.qualified(version)}"
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('{_SERVED}' = '{version}') "
+            f"AS SELECT {columns} FROM {self.qualified(version)}"
         )
         for old in older:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(old)}")
@@ -153,16 +155,21 @@ class Lake:
         spread = F.xxhash64(*[F.col(c) for c in order])
         staged.repartitionByRange(n, F.col(column), spread).write.insertInto(target, overwrite=True)
         present = staged.select(column).distinct()
-        emptied = affected.select(column).distinct().join(present, on=column, how="left_anti")
+        wanted = affected.select(column).distinct()
+        emptied = wanted.join(present, wanted[column].eqNullSafe(present[column]), "left_anti")
         # One row per partition value at most: bounded by the number of partitions.
-        for row in emptied.where(F.col(column).isNotNull()).collect():
-            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{column}` = '{row[0]}')")
+        for row in emptied.collect():
+            value = "null" if row[0] is None else f"'{row[0]}'"
+            self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{column}` = {value})")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staged_name)}")
         self.spark.catalog.refreshTable(target)
 
     def current_version(self, name: str) -> str | None:
-        found = self.versions(name)
-        return found[-1] if found else None
+        """The version that the view serves. A newer one may be left from a run that stopped before the swap."""
+        if not self.exists(name):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return {r[0]: r[1] for r in rows}.get(_SERVED)
 
     def partitions(self, name: str) -> DataFrame:
         """The stored partitions of the table's current version."""

@@ -47,8 +47,8 @@ TABLE_DESCRIPTIONS: dict[str, str] = {
     "customer_orders": "Order history per customer: first and latest order date, number of orders",
     "customer_payments": "Total paid per customer, orphan payments under a null customer",
     "order_payments": "Payment split per order by accepted method, with a total",
-    "dim_customers": "Customer dimension with lifecycle metrics and PII",
-    "fct_orders": "Order fact enriched with payment splits",
+    "dim_customers": "One row per staged customer with names, email, order dates, order count and lifetime value",
+    "fct_orders": "One row per staged order with its amount, in total and by payment method",
     "row_count_check": "Graded profile of the order fact: rows, customers, null amounts and dates",
     "status_distribution": "Graded distribution of order statuses in the order fact",
 }

@@ -67,8 +67,8 @@ def test_incremental_fact_equals_full_rebuild(spark):
     lake.store(base, "stg_orders", by_date("order_date"))
     lake.store(order_payments(pays), "order_payments", by_id("order_id"))
     lake.store(fct_orders(base, order_payments(pays)), "fct_orders", by_date("order_date"))
-    affected = merge.merge_order_changes(lake, accepted_events(spark.createDataFrame(EVENTS_ALL, EVENTS)))
-    merge.refresh_fact_partitions(lake, affected)
+    merge.merge_order_changes(lake, accepted_events(spark.createDataFrame(EVENTS_ALL, EVENTS)))
+    merge.refresh_fact_partitions(lake)
     assert rows(lake.table("fct_orders")) == rows(fct_orders(lake.table("stg_orders"), order_payments(pays)))
 
 
