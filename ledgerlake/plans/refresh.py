@@ -9,6 +9,7 @@ table half-written by a stopped run is never visible.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 
@@ -46,9 +47,14 @@ LAYOUTS: dict[str, Layout] = {
     "status_distribution": by_date("insert_date"),
 }
 CHECK_RESULTS = "check_results"
+PROGRESS = "refresh_progress"
 DATA_DICTIONARY = "data_dictionary"
 
 
+class FailedTests(UserWarning):
+    """Declared data tests failed on the stored tables; the check results name them."""
+
+
 def stored(lake: Lake, names: Sequence[str]) -> dict[str, DataFrame]:
     return {name: lake.table(name) for name in names}
 
@@ -83,21 +89,34 @@ def row_counts(lake: Lake, rebuilt: Sequence[tuple[str, str]]) -> DataFrame:
 
 def refresh_layers(lake: Lake, raw: RawTables | None, layers: Sequence[str] = LAYERS,
                    as_of: dt.datetime | None = None) -> list[tuple[str, str]]:
-    """Rebuild and store the named layers strictly in order; one stamp for the run."""
+    """Rebuild and store the named layers strictly in order; one stamp for the run.
+
+    Which of them are finished is stored before each layer, so that a rerun
+    after a stop starts with the first one that isn't.
+    """
     unknown = set(layers) - set(LAYERS)
     if unknown:
         raise ValueError(f"unknown layers {sorted(unknown)}")
     stamp = as_of or dt.datetime.now(dt.timezone.utc)
     rebuilt = []
-    for layer in LAYERS:
-        if layer not in layers:
-            continue
+    planned = [layer for layer in LAYERS if layer in layers]
+    for layer in planned:
+        _note_progress(lake, planned, planned.index(layer))
         for name, rows in build_layer(layer, lake, raw, stamp).items():
             lake.store(rows, name, LAYOUTS.get(name, UNPARTITIONED))
             rebuilt.append((layer, name))
+    _note_progress(lake, planned, len(planned))
     return rebuilt
 
 
+def _note_progress(lake: Lake, planned: Sequence[str], finished: int) -> None:
+    """Store which layers a run still has to build. Layers that an earlier run left open stay open."""
+    left = list(planned[finished:])
+    if lake.exists(PROGRESS):
+        left += [r.layer for r in lake.table(PROGRESS).collect() if r.layer not in planned]
+    lake.store(lake.spark.createDataFrame([(layer,) for layer in left], "layer string"), PROGRESS)
+
+
 def run_tests(lake: Lake) -> DataFrame:
     """Run the declared data tests on the stored tables and store their results."""
     return lake.store(check_suite(stored(lake, MODEL_TABLES[:-2])), CHECK_RESULTS)
@@ -107,20 +126,28 @@ def lakehouse_refresh(lake: Lake, raw: RawTables | None, layers: Sequence[str] =
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Full (or partial) rebuild, then the data tests, then the data dictionary.
 
-    Returns one row per rebuilt table with its stored row count. Failed tests
-    are stored in the check results and skip only the data dictionary.
+    Returns one row per rebuilt table with its stored row count. The tests run
+    once all tables that they read are stored. If any fail, the caller gets a
+    ``FailedTests`` warning, which Python's warning filters can turn into an
+    error, and the data dictionary is not written.
     """
     rebuilt = refresh_layers(lake, raw, layers, as_of)
-    results = run_tests(lake)
-    if results.where(F.col("status") == "fail").limit(1).count() == 0:
+    if not all(lake.exists(name) for name in MODEL_TABLES[:-2]):
+        return row_counts(lake, rebuilt)
+    failed = [f"{r.check_name} of {r.table_name}.{r.column_name}"
+              for r in run_tests(lake).where(F.col("status") == "fail").collect()]
+    if failed:
+        warnings.warn(f"{len(failed)} data tests failed: {', '.join(failed)}", FailedTests, stacklevel=2)
+    elif all(lake.exists(name) for name in MODEL_TABLES):
         lake.store(data_dictionary(stored(lake, MODEL_TABLES)), DATA_DICTIONARY)
     return row_counts(lake, rebuilt)
 
 
 def first_unfinished_layer(lake: Lake) -> str | None:
-    """The first layer with a table not yet stored, or None when all are stored."""
+    """The first layer that a stopped run left open or that has a table not yet stored, or None."""
+    left = {r.layer for r in lake.table(PROGRESS).collect()} if lake.exists(PROGRESS) else set()
     for layer in LAYERS:
-        if not all(lake.exists(name) for name in LAYER_TABLES[layer]):
+        if layer in left or not all(lake.exists(name) for name in LAYER_TABLES[layer]):
             return layer
     return None
 

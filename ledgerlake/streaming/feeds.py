@@ -27,8 +27,9 @@ ORDER_EVENT_SCHEMA = T.StructType([
     T.StructField("ingest_time", T.TimestampType()),
 ])
 
-# How long a redelivered copy may trail the original, in ingest time.
-REDELIVERY_DELAY = "1 day"
+BRONZE_SCHEMA = T.StructType([*ORDER_EVENT_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                              T.StructField("ingest_date", T.DateType())])
+
 # How late an event may arrive after it happened and still be counted.
 LATE_EVENT_DELAY = "11 days"
 
@@ -46,8 +47,7 @@ def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def accepted_stream(events: DataFrame, watermark_column: str = "ingest_time",
-                    delay: str = REDELIVERY_DELAY) -> DataFrame:
+def accepted_stream(events: DataFrame, watermark_column: str, delay: str) -> DataFrame:
     """Valid events with redelivered copies dropped.
 
     Copies are identical in every column, so they share the watermark
@@ -59,18 +59,39 @@ def accepted_stream(events: DataFrame, watermark_column: str = "ingest_time",
             .dropDuplicatesWithinWatermark(["event_id"]))
 
 
+def _append_new_events(table_path: str):
+    """Write a micro-batch's valid events that the table doesn't hold yet, by the day they came in.
+
+    Redelivered copies are identical in every column, so a copy's original
+    lies under the same day. Only those days are read. A batch that runs
+    again after a stop ignores and overwrites its own earlier output.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = batch.where(event_is_valid()).dropDuplicates(["event_id"]).select(
+            *ORDER_EVENT_COLUMNS, F.to_date("ingest_time").alias("ingest_date"))
+        if batch_id:
+            stored = spark.read.schema(BRONZE_SCHEMA).parquet(table_path).where(F.col("batch_id") < batch_id)
+            days = [r[0] for r in events.select("ingest_date").distinct().collect()]
+            same_days = F.col("ingest_date").isin(days) | F.col("ingest_date").isNull()
+            events = events.join(stored.where(same_days).select("event_id"), "event_id", "left_anti")
+        (events.select(*ORDER_EVENT_COLUMNS, "ingest_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("ingest_date").parquet(f"{table_path}/batch_id={batch_id}"))
+    return write
+
+
 def run_bronze(spark: SparkSession, source: str, table_path: str, quarantine_path: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
     """Append accepted, deduplicated events to the bronze table and rejected ones to a quarantine.
 
     Runs until the available input is processed; rerunning resumes from the
-    checkpoint without losing or repeating events.
+    checkpoint without losing or repeating events. Events may arrive in any
+    order and at any delay.
     """
     events = read_event_stream(spark, source, max_files_per_trigger)
-    accepted = accepted_stream(events).select(*ORDER_EVENT_COLUMNS)
     rejected = events.where(~event_is_valid()).select(*ORDER_EVENT_COLUMNS)
     queries = [
-        accepted.writeStream.format("parquet").option("path", table_path)
+        events.writeStream.foreachBatch(_append_new_events(table_path))
         .option("checkpointLocation", f"{checkpoint}/accepted").trigger(availableNow=True).start(),
         rejected.writeStream.format("parquet").option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint}/rejected").trigger(availableNow=True).start(),
@@ -81,7 +102,7 @@ def run_bronze(spark: SparkSession, source: str, table_path: str, quarantine_pat
 
 def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
     """The committed contents of the bronze table."""
-    return spark.read.schema(ORDER_EVENT_SCHEMA).parquet(table_path)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(table_path).select(*ORDER_EVENT_COLUMNS)
 
 
 def _log_batches(log_path: str):
