@@ -137,7 +137,7 @@ class Items:
         if not len(self.least):
             return np.zeros(0, np.int64)
         hits, least = np.flatnonzero(self.seen[self._slot(gram_hashes(text))]), int(self.least.min())
-        first, last = hits[:len(hits) - least + 1], hits[least - 1:]
+        first, last = hits[:max(0, len(hits) - least + 1)], hits[least - 1:]
         dense = last - first <= (self.lengths + self.budget).max()
         rows = np.searchsorted(ends, first[dense], "right")
         return np.unique(rows[(last[dense] < ends[np.minimum(rows, len(ends) - 1)]) & (rows < len(ends))])
