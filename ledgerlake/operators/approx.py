@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.ranking import exclusive_prefix_sum
-from ledgerlake.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters kept per partition by the frequent-items summary.
-HEAVY_HITTER_COUNTERS = 2_000
+# Customers that the frequent-items sketch tracks.
+HEAVY_HITTER_ITEMS = 20_000
 
 
 def approx_distinct_customers_by_month(stg_orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -43,48 +41,19 @@ def approx_amount_quantiles(stg_payments: DataFrame, quantiles: Sequence[float]
     )
 
 
-def _misra_gries(column: str, counters: int):
-    """Per-partition frequent-items summary: at most ``counters`` (key, count) rows,
-    each count under its true count by at most rows_in_partition / (counters + 1),
-    plus one row with a null key holding the partition's row count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            keys = batch[column]
-            seen += len(keys)
-            kept = kept.add(keys.value_counts(), fill_value=0)
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        out = pd.DataFrame({column: kept.index.astype("int64"), "count": kept.to_numpy().astype("int64")})
-        total = pd.DataFrame({column: pd.array([None], dtype="Int64"), "count": [seen]})
-        yield pd.concat([out.astype({column: "Int64"}), total], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitter_customers(stg_orders: DataFrame, min_share: float = 0.01,
-                           counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Customers with at least ``min_share`` of all orders, found in one pass.
+                           tracked: int = HEAVY_HITTER_ITEMS) -> DataFrame:
+    """Customers with at least ``min_share`` of all orders, found in one pass with a frequent-items sketch.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` counters; the
-    summaries are merged by key. A merged count is low by at most
-    n / (counters + 1), so reporting estimates of at least
-    min_share - n / (counters + 1) keeps every true heavy hitter.
+    At most 1 / min_share customers can qualify. Counts are exact while no more
+    than ``tracked`` customers have orders, and estimates beyond that.
     """
-    ids = stg_orders.where(F.col("customer_id").isNotNull()).select("customer_id")
-    summaries = ids.mapInPandas(_misra_gries("customer_id", counters), "customer_id long, count long")
-    checkpoint_root(stg_orders.sparkSession)
-    merged = summaries.groupBy("customer_id").agg(F.sum("count").alias("count")).checkpoint(eager=True)
-    total = merged.where(F.col("customer_id").isNull()).agg(F.sum("count")).first()[0] or 0
-    if total == 0:
-        return merged.where(F.lit(False)).select("customer_id", F.lit(0.0).alias("share"))
-    slack = 1.0 / (counters + 1)
-    return merged.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", (F.col("count") / F.lit(float(total))).alias("share")
-    ).where(F.col("share") >= F.lit(min_share - slack))
+    found = stg_orders.where(F.col("customer_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(customer_id, {math.ceil(1 / min_share)}, {tracked})").alias("top"))
+    return found.select("total", F.explode("top").alias("k")).select(
+        F.col("k.item").alias("customer_id"), (F.col("k.count") / F.col("total")).alias("share")
+    ).where(F.col("share") >= min_share)
 
 
 def _unit_hash(seed: int, columns: Sequence[str]):
@@ -98,7 +67,8 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float = 0.01, see
 
     Every row gets a hashed uniform value u. Rows with u above a per-stratum
     cut well past ``fraction`` (fraction plus six standard deviations) are
-    dropped at once, so only about ``fraction`` of the data is ranked. The
+    dropped at once, so only about ``fraction`` of the data is ranked. Equal
+    rows share their u, so a cut may leave too few; it is then widened. The
     remaining candidates are ranked by u within their stratum with a
     distributed prefix count, and the first round(n * fraction) are kept:
     a simple random sample without replacement of exact size.
@@ -112,9 +82,16 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float = 0.01, see
         (F.lit(fraction) + F.lit(6.0) * sd + F.lit(10.0) / F.col("_n")).alias("_cut"),
     )
     keyed = rows.withColumn("_u", _unit_hash(seed, cols)).withColumn("_tie", F.monotonically_increasing_id())
-    candidates = keyed.join(cuts, keyed[stratum].eqNullSafe(cuts["_stratum"])).where(
-        F.col("_u") < F.col("_cut")
-    ).drop("_stratum")
+    within_reach = keyed.join(cuts, keyed[stratum].eqNullSafe(cuts["_stratum"])).drop("_stratum")
+    width = 1
+    while True:
+        candidates = within_reach.where(F.col("_u") < F.col("_cut") * width)
+        enough = candidates.groupBy(stratum).agg(F.count(F.lit(1)).alias("_have"))
+        short = cuts.join(enough, cuts["_stratum"].eqNullSafe(enough[stratum]), "left").where(
+            F.coalesce("_have", F.lit(0)) < F.col("_take"))
+        if short.isEmpty():
+            break
+        width *= 4
     ranked = exclusive_prefix_sum(
         candidates.withColumn("_one", F.lit(1)),
         F.struct(F.col(stratum).isNull(), F.col(stratum), F.col("_u"), F.col("_tie")),

@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_literal
@@ -25,20 +25,31 @@ OPEN_STATUSES = ("placed", "shipped")
 CLOSED_STATUSES = ("completed", *RETURN_STATUSES)
 
 
-def order_features(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """One row per distinct (order_id, customer_id, status): payment mix, amount, customer history.
+def earlier_history(fct_orders: DataFrame) -> DataFrame:
+    """Orders and value of each customer before each of their order dates.
+
+    Orders are summed per customer and day first, so a customer has no more
+    rows than the calendar has days.
+    """
+    days = fct_orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL").groupBy("customer_id", "order_date").agg(
+        F.countDistinct("order_id").alias("_n"), F.sum("amount").alias("_amount"))
+    before = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("customer_id", "order_date", F.sum("_n").over(before).alias("number_of_orders"),
+                       F.sum("_amount").over(before).alias("customer_lifetime_value"))
+
+
+def order_features(fct_orders: DataFrame) -> DataFrame:
+    """One row per distinct (order_id, customer_id, status): payment mix, amount, earlier history.
 
     A repeated order record with another status is a row of its own, so each
-    open record is scored.
+    open record is scored. The history counts only orders of earlier days.
     """
     orders = fct_orders.where(F.col("order_id").isNotNull()).groupBy("order_id", "customer_id", "status").agg(
-        F.max("amount").alias("amount"),
+        F.max("amount").alias("amount"), F.min("order_date").alias("order_date"),
         *[F.max(f"{m}_amount").alias(f"{m}_amount") for m in PAYMENT_METHODS],
     )
-    customers = distinct_customers(dim_customers).select(
-        "customer_id", "number_of_orders", "customer_lifetime_value")
     total = F.greatest(F.col("amount").cast("double"), F.lit(0.01))
-    return orders.join(customers, on="customer_id", how="left").select(
+    return orders.join(earlier_history(fct_orders), on=["customer_id", "order_date"], how="left").select(
         "order_id", "customer_id", "status",
         F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"),
         *[(F.greatest(F.col(f"{m}_amount").cast("double"), F.lit(0.0)) / total).alias(f"{m}_share")
@@ -53,12 +64,12 @@ FEATURES = ("log_amount", *[f"{m}_share" for m in PAYMENT_METHODS], "log_custome
             "log_customer_value")
 
 
-def return_risk_model(fct_orders: DataFrame, dim_customers: DataFrame, seed: int = 7):
+def return_risk_model(fct_orders: DataFrame, seed: int = 7):
     """Train a logistic regression on closed orders (returned or return pending = 1).
 
     Returns (fitted pipeline, held-out test rows with predictions, scored open orders).
     """
-    feats = order_features(fct_orders, dim_customers)
+    feats = order_features(fct_orders)
     labelled = feats.where(F.col("status").isin(list(CLOSED_STATUSES))).withColumn(
         "label", F.col("status").isin(list(RETURN_STATUSES)).cast("double"))
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
@@ -103,9 +114,12 @@ def customer_segments(dim_customers: DataFrame, k: int = 5, as_of: dt.date | str
 
 
 def daily_series(fct_orders: DataFrame) -> DataFrame:
-    """Orders and revenue per order date, with a day index and weekday."""
+    """Orders and revenue of every day from the first to the last order date, with a day index and weekday."""
     daily = fct_orders.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
         F.count(F.lit(1)).cast("double").alias("n_orders"), F.sum("amount").cast("double").alias("revenue"))
+    days = daily.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", "last")).alias("order_date"))
+    daily = days.join(daily, "order_date", "left").fillna(0.0, ["n_orders", "revenue"])
     return daily.withColumn("day_index", F.unix_date("order_date").cast("double")).withColumn(
         "weekday", F.dayofweek("order_date").cast("double"))
 

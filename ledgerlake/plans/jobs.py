@@ -460,8 +460,7 @@ def order_payments_dynamic_pivot(spark: SparkSession, source_dir: str) -> DataFr
 
 def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open orders scored with the chance of ending returned."""
-    m = models(spark, source_dir)
-    return learning.return_risk_model(m["fct_orders"], m["dim_customers"])[2]
+    return learning.return_risk_model(models(spark, source_dir)["fct_orders"])[2]
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

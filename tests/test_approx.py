@@ -60,11 +60,11 @@ def test_heavy_hitters_match_exact_shares(raw):
             assert k not in got
 
 
-def test_heavy_hitters_with_tiny_summaries_still_bound_error(spark):
+def test_heavy_hitters_with_a_tiny_sketch(spark):
     # Made-up order rows: one customer with 30% of rows, the rest spread thinly.
     rows = [(i, 7 if i % 10 < 3 else 1000 + i, None, None) for i in range(20_000)]
     orders = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, order_date date, status string")
-    got = {r.customer_id: r.share for r in approx.heavy_hitter_customers(orders, counters=50).collect()}
+    got = {r.customer_id: r.share for r in approx.heavy_hitter_customers(orders, tracked=200).collect()}
     assert set(got) == {7} and abs(got[7] - 0.3) <= 0.03
 
 
@@ -89,3 +89,12 @@ def test_stratified_sample_of_a_hot_stratum(spark):
     pays = spark.createDataFrame(rows, "payment_id bigint, order_id bigint, payment_method string, amount decimal(18,2)")
     got = Counter(r.payment_method for r in approx.stratified_sample(pays, "payment_method", 0.05, 1).collect())
     assert got["hot"] == 500
+
+
+def test_stratified_sample_of_equal_rows_is_never_short(spark):
+    # Made-up payments: rows that are equal in every column share one place in the order.
+    pays = spark.createDataFrame([(1, 1, "a", None)] * 400 + [(k, k, "b", None) for k in range(50)],
+                                 "payment_id bigint, order_id bigint, payment_method string, amount decimal(18,2)")
+    for seed in range(3):
+        got = Counter(r.payment_method for r in approx.stratified_sample(pays, "payment_method", 0.1, seed).collect())
+        assert got == {"a": 40, "b": 5}

@@ -19,14 +19,12 @@ def marts(spark, data_root):
 
 
 def test_return_risk_scores_open_orders(marts):
-    _, held_out, scored = learning.return_risk_model(marts["fct_orders"], marts["dim_customers"])
+    _, _, scored = learning.return_risk_model(marts["fct_orders"])
     probs = scored.collect()
     open_orders = marts["fct_orders"].where("status IN ('placed', 'shipped') AND order_id IS NOT NULL") \
         .select("order_id", "customer_id", "status").distinct().count()
     assert len(probs) == open_orders == len({(r.order_id, r.customer_id, r.status) for r in probs})
     assert all(0.0 <= r.return_probability <= 1.0 for r in probs)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out)
-    assert 0.0 <= auc <= 1.0
 
 
 def test_segments_cover_each_customer_once(marts):
@@ -37,6 +35,30 @@ def test_segments_cover_each_customer_once(marts):
     assert len(ids) == with_orders.count()
 
 
+FACT = ("order_id bigint, customer_id bigint, order_date date, status string, credit_card_amount decimal(28,2), "
+        "coupon_amount decimal(28,2), bank_transfer_amount decimal(28,2), gift_card_amount decimal(28,2), amount decimal(28,2)")
+
+
+def fact_rows(spark, orders):
+    """Made-up orders of 2.00 each, from (id, customer, day of 2024)."""
+    return spark.createDataFrame([(i, c, dt.date(2024, 1, 1) + dt.timedelta(days=day), "placed", None, None, None, None, Decimal(2))
+                                  for i, c, day in orders], FACT)
+
+
+def test_later_orders_do_not_change_the_features_of_an_order(spark):
+    early, late = [(1, 7, 0), (2, 7, 5), (3, 7, 5)], [(4, 7, 6), (5, 7, 90)]
+    before = {r.order_id: r for r in learning.order_features(fact_rows(spark, early)).collect()}
+    after = {r.order_id: r for r in learning.order_features(fact_rows(spark, early + late)).collect()}
+    assert {i: after[i] for i in before} == before
+    assert before[1].log_customer_orders == 0 and before[2].log_customer_orders == before[3].log_customer_orders > 0
+
+
+def test_days_without_orders_count_as_zero(spark):
+    fact = fact_rows(spark, [(day, 1, day) for day in range(0, 140, 2)])
+    out = learning.order_volume_forecast(fact, horizon_days=14).collect()
+    assert abs(sum(r.n_orders_forecast for r in out) / len(out) - 0.5) < 0.05
+
+
 def test_forecast_recovers_a_linear_trend(spark):
     # Made-up fact rows: 10 + day orders per day, each worth 2.00.
     start = dt.date(2024, 1, 1)
@@ -67,12 +89,7 @@ def test_return_risk_finds_a_planted_signal(spark):
                                        "credit_card_amount decimal(28,2), coupon_amount decimal(28,2), "
                                        "bank_transfer_amount decimal(28,2), gift_card_amount decimal(28,2), "
                                        "amount decimal(28,2)")
-    dim = spark.createDataFrame([(c, None, None, None, dt.date(2024, 1, 1), dt.date(2024, 1, 1), 13, Decimal("1"))
-                                 for c in range(300)],
-                                "customer_id bigint, first_name string, last_name string, email string, "
-                                "first_order date, most_recent_order date, number_of_orders bigint, "
-                                "customer_lifetime_value decimal(28,2)")
-    _, held_out, _ = learning.return_risk_model(fact, dim)
+    _, held_out, _ = learning.return_risk_model(fact)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out)
     # One binary signal at these rates caps the AUC near 0.88; no signal gives 0.5.
     assert auc > 0.75
