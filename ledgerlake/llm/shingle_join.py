@@ -8,9 +8,14 @@ of entries whose size or position rules out enough overlap are skipped.
 
 The lists of n-grams that thousands of near copies share would make too many
 pairs. So the sets are compared in two steps. First each set is compared with
-a few neighbours in its lists. Sets found alike then share their answers: in
-the second step only pairs from different groups are left, and for those, what
-is known of both sets' overlap with a common neighbour bounds their own.
+one leader of its lists: the set in which the list's n-gram comes first, which
+therefore has the fewest n-grams of its own. Among near copies that is the one
+closest to all others. Sets found alike then share their answers: in the second
+step only pairs from different groups are left, and for those, what is known of
+both sets' overlap with a common leader bounds their own.
+
+Pairs are also ruled out by the sets' parity bits: each n-gram flips one of 256
+bits, so two sets differ in at least as many n-grams as their bits differ.
 """
 
 from __future__ import annotations
@@ -25,14 +30,16 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.graph import components
 from ledgerlake.llm.tables import read, stored
-from ledgerlake.llm.words import mix, window_hashes, word_hashes
+from ledgerlake.llm.words import mix, small_batches, window_hashes, word_hashes
 
 # Counters for n-gram frequencies and for marking documents. Their number is fixed, so
 # they can be sent to all executors; sharing a counter costs time, never a result.
 COUNTERS = 1 << 20
-_SLICE = 1 << 12
+_SLICE = 1 << 16
 # Postings of an n-gram that fills over this many shares of the average counter are cut into blocks.
 _HOT = 16
+_BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
+
 
 
 @dataclass(frozen=True)
@@ -90,19 +97,23 @@ def _describe(width: int):
     """Size and 128-bit digest of each set, and counters of its n-grams."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "size", "sum", "mark", "slice", "counts"]
-        for batch in batches:
+        names = ["doc_id", "size", "sum", "mark", *_BITS, "slice", "counts"]
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column("text"), width))
             sums = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
             marks = np.array([np.bitwise_xor.reduce(mix(s + np.uint64(1))) for s in sets], np.uint64).view(np.int64)
-            for chunk in sets:
-                np.add.at(counters, _counter(chunk), 1)
+            odd = np.zeros((len(sets), 64 * len(_BITS)), bool)
+            for row, grams in enumerate(sets):
+                odd[row] = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=odd.shape[1]) & 1
+            bits = np.packbits(odd, axis=1).view(np.int64).reshape(-1, len(_BITS))
+            counters += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS) if sets else 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums), pa.array(marks),
+                 *[pa.array(np.ascontiguousarray(column)) for column in bits.T],
                  pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names=names)
         rows = _counter_rows(counters)
         none = pa.nulls(len(rows), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, *rows.columns], names=names)
+        yield pa.RecordBatch.from_arrays([none] * (len(names) - 2) + rows.columns, names=names)
     return describe
 
 
@@ -111,7 +122,7 @@ def _prefixes(join: Similarity, counts):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
         hot = _HOT * max(1, int(frequency.mean()))
-        for batch in batches:
+        for batch in small_batches(batches):
             firsts, blocks, sizes = [], [], []
             for grams in shingle_sets(batch.column("text"), join.words):
                 often = frequency[_counter(grams)]
@@ -134,7 +145,7 @@ def _sets_of(width: int, wanted):
     """The whole sets of the documents that are marked."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = wanted.value
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(marked[_counter(mix(ids.astype(np.uint64)))]))
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), width)]
@@ -154,7 +165,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _part() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(256)).alias("part")
+    return F.pmod(F.spark_partition_id(), F.lit(1000)).alias("part")
 
 
 def _overlaps(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -175,6 +186,26 @@ def _possible(join: Similarity, a: str, b: str) -> Column:
     return join.enough(left, F.col(f"{a}.size"), F.col(f"{b}.size"))
 
 
+def _differing_bits(a: str, b: str) -> Column:
+    return sum(F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in _BITS)
+
+
+def _bits_allow(join: Similarity, a: str, b: str) -> Column:
+    """Whether the parity bits of two sets leave them enough overlap."""
+    total = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return (100 + join.percent) * (total - _differing_bits(a, b)) >= 2 * join.percent * total
+
+
+def _leaders(index: DataFrame, join: Similarity) -> DataFrame:
+    """For each set, the likeliest of the leaders of its lists."""
+    entry = F.struct("place", (-F.col("size")).alias("order"), "doc_id", "size", *_BITS)
+    pairs = index.select("gram", entry.alias("x")).join(index.groupBy("gram").agg(F.min(entry).alias("y")), "gram").where(
+        (F.col("x.doc_id") != F.col("y.doc_id")) & _possible(join, "x", "y") & _bits_allow(join, "x", "y"))
+    best = F.min(F.struct(_differing_bits("x", "y").alias("differ"), F.col("y.doc_id").alias("b"),
+                          F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"))).alias("best")
+    return pairs.groupBy(F.col("x.doc_id").alias("a")).agg(best).select("a", "best.b", "best.size_a", "best.size_b")
+
+
 def classes(documents: DataFrame, join: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, one row per row of ``documents`` that has an id.
 
@@ -185,13 +216,15 @@ def classes(documents: DataFrame, join: Similarity = Similarity()) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     described = stored(texts.mapInArrow(
-        _describe(join.words), "doc_id long, size long, sum long, mark long, slice int, counts binary"), "shingle-sets")
+        _describe(join.words), "doc_id long, size long, sum long, mark long, "
+        + ", ".join(f"{k} long" for k in _BITS) + ", slice int, counts binary"), "shingle-sets")
     counts = spark.sparkContext.broadcast(_gather(described.where("slice IS NOT NULL").select(_part(), "slice", "counts")))
     described = described.where("slice IS NULL").drop("slice", "counts")
 
     digest = ["size", "sum", "mark"]
-    chosen = described.where("size > 0").groupBy("doc_id").agg(F.min(F.struct(*digest)).alias("set")).select("doc_id", "set.*")
-    same = stored(chosen.groupBy(*digest).agg(F.min("doc_id").alias("first")), "equal-sets")
+    chosen = described.where("size > 0").groupBy("doc_id").agg(F.min(F.struct(*digest, *_BITS)).alias("set")).select("doc_id", "set.*")
+    same = stored(chosen.groupBy("size", "sum", "mark").agg(
+        F.min("doc_id").alias("first"), *[F.first(k).alias(k) for k in _BITS]), "equal-sets")
 
     # The index: each class's first n-grams with their positions, without those that no other class has.
     firsts = texts.mapInArrow(_prefixes(join, counts), "doc_id long, size long, grams array<long>, blocks array<int>")
@@ -200,28 +233,22 @@ def classes(documents: DataFrame, join: Similarity = Similarity()) -> DataFrame:
                .select("doc_id", "size", "place", F.col("g.grams").alias("gram"),
                        F.pmod(F.xxhash64("doc_id"), F.col("g.blocks") + 1).cast("int").alias("block"),
                        (F.col("g.blocks") > 0).alias("hot")))
-    listed = Window.partitionBy("gram", "block")
-    ordered = listed.orderBy("size", "doc_id")
-    entry = F.struct("doc_id", "size", "place")
-    index = stored(entries.withColumn("before", F.lag(entry).over(ordered))
-                   .withColumn("after", F.lead(entry).over(ordered))
-                   .where("before IS NOT NULL OR after IS NOT NULL OR hot")
-                   .withColumn("self", entry).select("gram", "self", "before", "doc_id", "size", "place"), "shingle-index")
-
-    # First step: each set against the neighbour with which it shares most of its first n-grams.
-    near = (index.where("before IS NOT NULL").where("self.doc_id <> before.doc_id").where(_possible(join, "self", "before"))
-            .groupBy(F.col("self.doc_id").alias("a"), F.col("before.doc_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.first("self.size").alias("size_a"), F.first("before.size").alias("size_b")))
-    best = near.groupBy("a").agg(F.max_by(F.struct("b", "size_a", "size_b"), F.struct("n", "b")).alias("best"))
-    alike = stored(_overlaps(texts, stored(best.select("a", "best.*"), "near-pairs"), join.words), "near-overlaps")
-    links = alike.where(join.enough(F.col("overlap"), F.col("size_a"), F.col("size_b"))).select("a", "b")
-    groups = components(links)
+    listed = Window.partitionBy("gram", "block").orderBy("doc_id")
+    others = F.coalesce(F.lag("doc_id").over(listed), F.lead("doc_id").over(listed)).isNotNull()
+    index = (entries.withColumn("others", others).where("others OR hot").drop("others", "hot")
+             .join(same.select(F.col("first").alias("doc_id"), *_BITS), "doc_id"))
+    index = stored(index, "shingle-index")
+
+    # First step: each set against a leader.
+    alike = stored(_overlaps(texts, stored(_leaders(index, join), "leader-pairs"), join.words), "leader-overlaps")
+    linked = components(alike.where(join.enough(F.col("overlap"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
+    groups = stored(same.select(F.col("first").alias("node")).join(linked, "node", "left")
+                    .withColumn("component", F.coalesce("component", "node")), "groups")
 
     # Second step: what is left between different groups.
-    known = alike.select(F.col("a").alias("doc_id"), F.struct(F.col("b").alias("pivot"), "overlap").alias("known"))
-    grouped = stored(index.select("gram", "doc_id", "size", "place")
-                     .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(known, "doc_id", "left")
-                     .withColumn("component", F.coalesce("component", "doc_id")), "grouped-index")
+    known = alike.select(F.col("a").alias("doc_id"), F.struct(F.col("b").alias("leader"), "overlap").alias("known"))
+    grouped = stored(index.drop("block").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+                     .join(known, "doc_id", "left"), "grouped-index")
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = grouped.join(mixed.select("gram"), "gram")
     a, b = F.col("x.known"), F.col("y.known")
@@ -229,7 +256,8 @@ def classes(documents: DataFrame, join: Similarity = Similarity()) -> DataFrame:
     sizes = F.col("x.size"), F.col("y.size")
     rest = (open_lists.alias("x").join(open_lists.alias("y"), (F.col("x.gram") == F.col("y.gram"))
                                        & (F.col("x.component") < F.col("y.component")) & _possible(join, "x", "y")
-                                       & F.coalesce((a["pivot"] != b["pivot"]) | join.enough(most, *sizes), F.lit(True)))
+                                       & _bits_allow(join, "x", "y")
+                                       & F.coalesce((a["leader"] != b["leader"]) | join.enough(most, *sizes), F.lit(True)))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), sizes[0].alias("size_a"),
                     sizes[1].alias("size_b"), F.col("x.component").alias("group_a"), F.col("y.component").alias("group_b"))
             .distinct())
@@ -237,8 +265,7 @@ def classes(documents: DataFrame, join: Similarity = Similarity()) -> DataFrame:
         join.enough(F.col("overlap"), F.col("size_a"), F.col("size_b")))
     merged = components(stored(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "group-links"))
 
-    whole = (same.join(groups.withColumnRenamed("node", "first"), "first", "left")
-             .withColumn("node", F.coalesce("component", "first")).drop("component")
+    whole = (same.join(groups.select(F.col("node").alias("first"), F.col("component").alias("node")), "first")
              .join(merged, "node", "left").select(*digest, F.coalesce("component", "node").alias("component_id")))
     by_id = chosen.join(whole, digest).select("doc_id", "component_id")
     return (described.join(by_id, "doc_id", "left")

@@ -7,6 +7,8 @@ UTF-8 character, so whole columns are split on their bytes at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -51,6 +53,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most_bytes`` of memory, but for single rows that are larger."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most_bytes // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            if part.num_rows > 1 and part.nbytes > 2 * most_bytes:
+                yield from small_batches([part.slice(0, part.num_rows // 2), part.slice(part.num_rows // 2)], most_bytes)
+            else:
+                yield part
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the n + 1 offsets of each text's words."""
     inside = np.zeros(len(data) + 1, bool)
