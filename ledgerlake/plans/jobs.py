@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import (
-    analytics, approx, changes, checks, hygiene, identity, intermediate, learning, quality,
+    analytics, approx, changes, checks, hygiene, identity, intermediate, learning, monitoring, quality,
 )
 from ledgerlake.plans import dictionary, merge, refresh, storage
 from ledgerlake.plans.models import MODEL_TABLES, build_models
@@ -469,3 +469,24 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.order_volume_forecast(models(spark, source_dir)["fct_orders"])
+
+
+# --- monitoring -------------------------------------------------------------
+
+def payment_method_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.payment_method_drift(payments_with_customer(spark, source_dir))
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.daily_order_backlog(changes.accepted_events(_events(spark, source_dir)))
+
+
+def orders_with_profile_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact with profiles from the stored history of the profile change feed."""
+    return monitoring.orders_with_profile_at_order(models(spark, source_dir)["fct_orders"],
+                                                   customer_snapshot_scd2(spark, source_dir))
+
+
+def order_fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What merging the order change feed does to the order fact."""
+    return monitoring.order_fact_changes(models(spark, source_dir)["fct_orders"], fct_orders_incremental(spark, source_dir))
