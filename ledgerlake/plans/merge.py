@@ -8,7 +8,7 @@ version never overwrites a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.changes import (
@@ -42,6 +42,16 @@ def _record_versions(lake: Lake, name: str, key: str, changes: DataFrame, cols:
     lake.store(fresh, name, layout)
 
 
+def _on_dates(affected: DataFrame) -> Column:
+    """A filter on the affected dates as literals, which lets the scan skip all other partitions.
+
+    There are no more of them than days in the calendar.
+    """
+    dates = [r[0] for r in affected.select("order_date").collect()]
+    listed = F.col("order_date").isin([day for day in dates if day is not None])
+    return listed | F.col("order_date").isNull() if None in dates else listed
+
+
 def merge_order_changes(lake: Lake, events: DataFrame, table: str = "stg_orders") -> DataFrame:
     """Upsert the latest state of each changed order into the stored, date-partitioned orders table.
 
@@ -61,8 +71,7 @@ def merge_order_changes(lake: Lake, events: DataFrame, table: str = "stg_orders"
     affected = replaced.select("order_date").unionByName(upserts.select("order_date")).distinct() \
         .checkpoint(eager=True)
     _note_pending(lake, PENDING_DATES, affected)
-    kept = base.join(affected, base["order_date"].eqNullSafe(affected["order_date"]), "left_semi") \
-        .join(changed, on="order_id", how="left_anti")
+    kept = base.where(_on_dates(affected)).join(changed, on="order_id", how="left_anti")
     lake.rewrite_partitions(table, kept.unionByName(upserts), "order_date", affected)
     _record_versions(lake, ORDER_VERSIONS, "order_id", changes, ["version"], by_id("order_id"))
     return affected
@@ -82,7 +91,7 @@ def refresh_fact_partitions(lake: Lake, fact: str = "fct_orders", orders: str =
         return
     affected = lake.table(PENDING_DATES).checkpoint(eager=True)
     staged = lake.table(orders)
-    scope = staged.join(affected, staged["order_date"].eqNullSafe(affected["order_date"]), "left_semi")
+    scope = staged.where(_on_dates(affected))
     lake.rewrite_partitions(fact, fct_orders(scope, lake.table(payments)), "order_date", affected)
     lake.store(affected.limit(0), PENDING_DATES)
 
