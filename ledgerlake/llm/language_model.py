@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import read, stored
-from ledgerlake.llm.words import mix, word_hashes
+from ledgerlake.llm.words import mix, small_batches, word_hashes
 
 # Pairs of words seen less often get no arc of their own.
 LEAST_PAIRS = 3
@@ -32,7 +32,7 @@ BROADCAST_BYTES = 256 << 20
 END = np.uint64(1)
 START = np.uint64(2)
 _KEYS_PER_RANGE = 1_000_000
-_FLUSH_TOKENS = 4_000_000
+_FLUSH_TOKENS = 1_500_000
 _PACKED = "range int, keys binary, befores binary, counts binary"
 
 
@@ -75,7 +75,7 @@ def _packed_counts(ranges: int, pairs: bool):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
+        for batch in small_batches(batches):
             held.append(tokens(batch.column("text"))[:2])
             if sum(len(w) for w, _ in held) >= _FLUSH_TOKENS:
                 yield pack(*map(np.concatenate, zip(*held)))
@@ -144,12 +144,12 @@ def learn(texts: DataFrame, least_pairs: int = LEAST_PAIRS, discount: float = DI
 
 
 class Table:
-    """Values by 64-bit key, found for whole arrays of keys at once."""
+    """Values by 64-bit key, found for whole arrays of keys at once. Behind the last value stands a zero for absent keys."""
 
     def __init__(self, keys: np.ndarray, *values: np.ndarray):
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], [v[order] for v in values]
-        self.shift = np.uint64(64 - max(1, int(np.ceil(np.log2(len(keys) + 2)))))
+        self.keys, self.values = keys[order], [np.append(v[order], np.zeros(1, v.dtype)) for v in values]
+        self.shift = np.uint64(64 - max(1, int(np.log2(len(keys) + 2)) - 1))
         starts = np.searchsorted(self.keys >> self.shift, np.arange((1 << (64 - int(self.shift))) + 1, dtype=np.uint64))
         self.starts, self.most = starts.astype(np.int32), int(np.diff(starts).max())
 
@@ -166,14 +166,22 @@ class Table:
             at, end, left = at[~hit] + 1, end[~hit], left[~hit]
         return out
 
-    def get(self, which: int, places: np.ndarray, default: float) -> np.ndarray:
-        return np.append(self.values[which], np.array([default], self.values[which].dtype))[places]
-
 
 def _fetched(rows: DataFrame, kinds: dict[str, type]) -> list[np.ndarray]:
-    """Columns of a table whose size was checked, as arrays."""
-    table = rows.select(*kinds).toArrow()
-    return [table.column(name).to_numpy().astype(kind, copy=False) for name, kind in kinds.items()]
+    """Columns of a table whose size was checked, as arrays. They arrive packed, one partition after the other."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blobs = [[batch.column(name).to_numpy().astype(kind).tobytes()] for name, kind in kinds.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(b, pa.binary()) for b in blobs], names=list(kinds))
+
+    out, done = [np.empty(rows.count(), kind) for kind in kinds.values()], 0
+    packed = rows.select(*kinds).mapInArrow(pack, ", ".join(f"{name} binary" for name in kinds))
+    for row in packed.toLocalIterator():
+        parts = [np.frombuffer(blob, array.dtype) for blob, array in zip(row, out)]
+        for part, array in zip(parts, out):
+            array[done:done + len(part)] = part
+        done += len(parts[0])
+    return out
 
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -182,22 +190,19 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 def _read_texts(tables, total: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, arcs = tables.value
-        counts, failures = (np.append(v, np.zeros(1, v.dtype)) for v in words.values)
-        shares = np.append(arcs.values[0], np.zeros(1, arcs.values[0].dtype))
-        for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
-                word, before, offsets = tokens(batch.column("text"))
-                count = counts[words.find(word)]
-                own = (count + 1.0) / total
-                left = failures[words.find(before)].astype(np.float64)
-                share = shares[arcs.find(pair_keys(before, word))]
-                at = offsets[:-1]
-                sums = [np.add.reduceat(x, at) for x in (
-                    (count > 0).astype(np.int64), np.log10(own), np.log10(share + 10.0 ** left * own))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, sums)],
-                    names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        (counts, failures), (shares,) = words.values, arcs.values
+        for batch in small_batches(batches):
+            word, before, offsets = tokens(batch.column("text"))
+            count = counts[words.find(word)]
+            own = (count + 1.0) / total
+            left = failures[words.find(before)].astype(np.float64)
+            share = shares[arcs.find(pair_keys(before, word))]
+            at = offsets[:-1]
+            sums = [np.add.reduceat(x, at) for x in (
+                (count > 0).astype(np.int64), np.log10(own), np.log10(share + 10.0 ** left * own))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, sums)],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
@@ -242,7 +247,8 @@ def score(documents: DataFrame, model: Model, broadcast_bytes: int = BROADCAST_B
                                    "failure": np.float32})
     arcs = _fetched(model.arcs, {"key": np.int64, "share": np.float32})
     words[1][words[0] == int(START)] = 0  # no text has the start as a word
-    tables = Table(words[0].view(np.uint64), *words[1:]), Table(arcs[0].view(np.uint64), *arcs[1:])
+    tables = tuple(Table(keys.view(np.uint64), *values) for keys, *values in (words, arcs))
+    del words, arcs
     sent = documents.sparkSession.sparkContext.broadcast(tables)
     return texts.mapInArrow(_read_texts(sent, float(model.n_tokens + model.n_words + 1)), _SCORES)
 
