@@ -70,9 +70,8 @@ def allot(leaves: DataFrame, budget: Column, weights: Mapping[tuple[str, ...], f
         rate = (F.col("have") - F.coalesce(F.sum("supply").over(before), F.lit(0.0))) / F.sum("weight").over(after)
         children = (children.withColumn("weight", weight).withColumn("rate", rate)
                     .withColumn("short", F.col("supply") <= F.col("rate") * F.col("weight")))
-        # All children that aren't short share at the rate of the first of them.
-        common = F.min(F.when(~F.col("short"), F.struct(F.col("supply") / F.col("weight"), "rate"))).over(
-            Window.partitionBy(*parent))["rate"]
+        # All children that aren't short share at the rate of the first of them, which is the highest.
+        common = F.max(F.when(~F.col("short"), F.col("rate"))).over(Window.partitionBy(*parent))
         children = children.withColumn(
             "quota", F.when(F.col("short"), F.col("supply")).otherwise(common * F.col("weight")))
         nodes = nodes.drop("quota").join(children.select(*path, "quota"), path)

@@ -27,6 +27,13 @@ def test_quotas_never_pass_what_the_epochs_supply(spark):
     assert quotas == {("a", "en", "s"): 30, ("b", "en", "s"): 60}
 
 
+def test_siblings_with_equal_supply_share_equally(spark):
+    leaves = {("a", "en", source): 100 for source in ("s1", "s2", "s3")}
+    assert allotted(spark, leaves, 150, {}, epochs=4) == pytest.approx(dict.fromkeys(leaves, 50))
+    leaves[("a", "en", "s4")] = 5
+    assert allotted(spark, leaves, 155, {}, epochs=1) == pytest.approx({**dict.fromkeys(leaves, 50), ("a", "en", "s4"): 5})
+
+
 def test_leaves_meet_their_quotas_to_half_a_document(spark, sf_small):
     docs = read(spark, sf_small, "documents")
     chosen = mixture.select(docs, share=0.9, epochs=3)
