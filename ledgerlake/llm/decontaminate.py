@@ -6,6 +6,10 @@ length - q + 1 - k * q substrings of q characters, on nearly the same diagonal
 (position in the document minus position in the item). So shared substrings
 are counted in overlapping bands of diagonals, bands with too few are dropped,
 and the rest are verified by an alignment that stays within its band.
+
+Documents often hold only a part of an item, such as a question without its
+answer. So overlapping parts of each item are searched for in the same way.
+Items too short for edits to be told from chance are found word for word.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import read
 from ledgerlake.llm.words import IS_SPACE, LOWER, mix, text_bytes
 
-# Substring length, edits allowed in a hundred characters, and the shortest item worth looking for.
+# Substring length, edits allowed in a hundred characters, and the shortest item that may have edits.
 GRAM = 12
 EDIT_PERCENT = 5
 LEAST_CHARS = 40
+# Parts of this length start at every so many characters of an item, so any 49 characters of it hold a whole part.
+PART_CHARS = 40
+PART_STEP = 10
 # Items are sent to the executors in blocks of at most this size, one pass over the documents each.
 BLOCK_CHARS = 8_000_000
 _FILTER_BITS = 22
@@ -56,6 +63,51 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(four[:n] * np.uint64(0x9E3779B97F4A7C15) + (four[4:n + 4] << np.uint64(32) | four[8:n + 8]))
 
 
+class ShortItems:
+    """Items that are found word for word, by a hash of all their bytes."""
+
+    _BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.ids: dict[bytes, list[int]] = {}
+        for item, text in items:
+            self.ids.setdefault(text, []).append(item)
+        by_length: dict[int, list[int]] = {}
+        for text in self.ids:
+            sums, _ = self._sums(np.frombuffer(text, np.uint8))
+            by_length.setdefault(len(text), []).append(int(sums[-1]))
+        self.hashes = {length: np.array(hashes, np.uint64) for length, hashes in by_length.items()}
+
+    def _sums(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the bytes over powers of the base, and the powers that shift a sum to any place."""
+        over, power = (np.full(len(text) + 1, b, np.uint64) for b in (pow(self._BASE, -1, 1 << 64), self._BASE))
+        over[0] = power[0] = 1
+        sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(text * np.cumprod(over)[:-1], out=sums[1:])
+        return sums, np.cumprod(power)
+
+    def find(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item id, start and end of every item between word edges in joined plain texts that end at ``ends``."""
+        if not self.ids or not len(text):
+            return
+        sums, power = self._sums(text)
+        edge = np.zeros(len(text) + 1, bool)
+        edge[:-1] = text == 32
+        edge[ends] = True
+        first = np.zeros(len(text) + 1, bool)
+        first[1:] = edge[:-1] & (text == 32)
+        first[0] = first[ends] = True
+        starts = np.flatnonzero(first)
+        for length, hashes in self.hashes.items():
+            at = starts[starts + length <= len(text)]
+            at = at[edge[at + length]]
+            for start in at[np.isin((sums[at + length] - sums[at]) * power[at], hashes)].tolist():
+                row = int(np.searchsorted(ends, start, "right"))
+                if start + length <= ends[row]:
+                    for item in self.ids.get(text[start:start + length].tobytes(), ()):
+                        yield row, item, start, start + length
+
+
 def aligned(text: bytes, item: bytes, most: int) -> tuple[int, int, int] | None:
     """Where ``item`` lies in ``text`` with the fewest edits, as edits, start and end; None if over ``most``.
 
@@ -85,11 +137,17 @@ def aligned(text: bytes, item: bytes, most: int) -> tuple[int, int, int] | None:
 
 
 class Items:
-    """A block of benchmark items, indexed by their substrings."""
+    """A block of benchmark items and their parts, indexed by their substrings."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_percent: int):
+    def __init__(self, items: list[tuple[int, str]], edit_percent: int, least_chars: int = LEAST_CHARS):
         plains = [(i, plain(np.frombuffer((text or "").encode(), np.uint8))[0]) for i, text in items]
         plains = [(i, text[int(text[0] == 32):len(text) - int(text[-1] == 32)]) for i, text in plains if len(text)]
+        plains = [(i, text) for i, text in plains if len(text)]
+        self.short = ShortItems([(i, text.tobytes()) for i, text in plains if len(text) < least_chars])
+        plains = [(i, text) for i, text in plains if len(text) >= least_chars]
+        self.wholes = len(plains)
+        plains += [(i, text[k:k + PART_CHARS]) for i, text in plains if len(text) > PART_CHARS
+                   for k in (*range(0, len(text) - PART_CHARS, PART_STEP), len(text) - PART_CHARS)]
         self.ids, self.texts = [i for i, _ in plains], [text.tobytes() for _, text in plains]
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
         self.budget = self.lengths * edit_percent // 100
@@ -134,26 +192,46 @@ class Items:
 
     def worth_searching(self, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Which of several joined plain texts may share enough substrings with any item."""
-        if not len(self.least):
-            return np.zeros(0, np.int64)
-        hits, least = np.flatnonzero(self.seen[self._slot(gram_hashes(text))]), int(self.least.min())
-        first, last = hits[:max(0, len(hits) - least + 1)], hits[least - 1:]
-        dense = last - first <= (self.lengths + self.budget).max()
-        rows = np.searchsorted(ends, first[dense], "right")
-        return np.unique(rows[(last[dense] < ends[np.minimum(rows, len(ends) - 1)]) & (rows < len(ends))])
+        hits, found = np.flatnonzero(self.seen[self._slot(gram_hashes(text))]), [np.zeros(0, np.int64)]
+        for kind in (slice(None, self.wholes), slice(self.wholes, None)):
+            if len(self.least[kind]):
+                least = int(self.least[kind].min())
+                first, last = hits[:max(0, len(hits) - least + 1)], hits[least - 1:]
+                dense = last - first <= (self.lengths + self.budget)[kind].max()
+                rows = np.searchsorted(ends, first[dense], "right")
+                found.append(rows[(last[dense] < ends[np.minimum(rows, len(ends) - 1)]) & (rows < len(ends))])
+        return np.unique(np.concatenate(found))
 
     def find(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Item id, start, end and edits of every item in a plain text, at its best place in each region."""
-        found = {}
+        """Item id, start, end and edits of every item in a plain text, at its best place in each region.
+
+        Parts that overlap are one stretch, with the most edits that any of
+        them has. Parts of an item that is there as a whole are left out.
+        """
+        found: dict[tuple[int, int, int], int] = {}
+        parts: list[tuple[int, int, int, int]] = []
         for which, low, high in self.regions(gram_hashes(text)):
             most = int(self.budget[which])
             start = max(0, low - most)
             region = text[start:high + int(self.lengths[which]) + most].tobytes()
             exact = region.find(self.texts[which])
             hit = (0, exact, exact + len(self.texts[which])) if exact >= 0 else aligned(region, self.texts[which], most)
-            if hit:
+            if hit and which < self.wholes:
                 found[self.ids[which], start + hit[1], start + hit[2]] = hit[0]
-        return [(*where, edits) for where, edits in found.items()]
+            elif hit:
+                parts.append((self.ids[which], start + hit[1], start + hit[2], hit[0]))
+        wholes: dict[int, list[tuple[int, int]]] = {}
+        for item, start, end in found:
+            wholes.setdefault(item, []).append((start, end))
+        stretches: list[tuple[int, int, int, int]] = []
+        for item, start, end, edits in sorted(parts):
+            if any(start < b and a < end for a, b in wholes.get(item, ())):
+                continue
+            if stretches and stretches[-1][0] == item and start <= stretches[-1][2]:
+                _, start, last, before = stretches.pop()
+                end, edits = max(end, last), max(edits, before)
+            stretches.append((item, start, end, edits))
+        return [*((*where, edits) for where, edits in found.items()), *stretches]
 
 
 def _occurrences(items: Items, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
@@ -166,6 +244,11 @@ def _occurrences(items: Items, column: pa.Array) -> Iterator[tuple[int, int, int
         low = offsets[first]
         text, places = plain(data[low:offsets[last]])
         ends = np.searchsorted(places, offsets[first + 1:last + 1] - low)
+        for row, item, start, end in items.short.find(text, ends):
+            own = data[offsets[first + row]:offsets[first + row + 1]]
+            chars = np.cumsum(np.concatenate([[0], (own & 0xC0) != 0x80]))
+            begin = offsets[first + row] - low
+            yield first + row, item, int(chars[places[start] - begin]), int(chars[places[end - 1] - begin + 1]), 0
         for row in first + items.worth_searching(text, ends):
             own = data[offsets[row]:offsets[row + 1]]
             text_of_row, places_of_row = plain(own)
@@ -187,10 +270,10 @@ def _search(items):
     return search
 
 
-def _blocks(benchmark: DataFrame, least_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size, read one after the other."""
     block, size = [], 0
-    for row in benchmark.where(F.length("text") >= least_chars).select("item_id", "text").toLocalIterator():
+    for row in benchmark.where(F.length("text") > 0).select("item_id", "text").toLocalIterator():
         block.append((row.item_id, row.text))
         size += len(row.text)
         if size >= block_chars:
@@ -202,17 +285,17 @@ def _blocks(benchmark: DataFrame, least_chars: int, block_chars: int) -> Iterato
 
 def find_items(documents: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT,
                least_chars: int = LEAST_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Where benchmark items occur in documents: ``doc_id``, ``item_id``, ``start``, ``end`` and ``edits``.
+    """Where benchmark items, or parts of them, occur in documents: ``doc_id``, ``item_id``, ``start``, ``end`` and ``edits``.
 
     ``start`` and ``end`` count characters of the text, end exclusive. Null and
-    empty texts hold nothing, and items under ``least_chars`` are not looked for:
-    they occur by chance. Repeated items are found once each.
+    empty texts hold nothing. Items under ``least_chars`` are found only as
+    whole words without edits. Repeated items are found once each.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = spark.createDataFrame([], _FOUND)
-    for block in _blocks(benchmark, least_chars, block_chars):
-        items = spark.sparkContext.broadcast(Items(block, edit_percent))
+    for block in _blocks(benchmark, block_chars):
+        items = spark.sparkContext.broadcast(Items(block, edit_percent, least_chars))
         found = found.union(texts.mapInArrow(_search(items), _FOUND))
     return found
 

@@ -124,3 +124,19 @@ def test_benchmark_items_are_found_despite_edits_and_only_they(spark, sf_small,
     hit = next(r for r in rows if r.doc_id == 10**6 + 1)
     assert abs(hit.start - len("é own words ")) <= 2 and hit.edits <= len(items[1]) // 20
     assert decontaminate.find_items(make_documents(edited), benchmark.limit(0)).count() == 0
+
+
+def test_parts_of_long_items_and_short_items_are_found(spark, make_documents):
+    # Made-up benchmark items.
+    question = "Which of the seven bridges over the old river was the first to carry a railway line?"
+    answer = "It was the northern one, opened by the mayor in the spring after the great flood."
+    benchmark = spark.createDataFrame([(1, f"{question} {answer}"), (2, "Name the red planet."), (3, "É 42")], "item_id long, text string")
+    texts = {1: f"é Quiz night! {question} Nobody knew.", 2: f"He said: {answer[10:70]}", 3: "é So, name  the RED planet", 4: "Rename the red planet.",
+             5: "name the red planets", 6: "Which of the seven bridges is it?", 7: "name the red", 8: "planet", 9: "It cost É 42", 10: "name the red ",
+             11: "planet", 12: f"{question} {answer}"}
+    found = {(r.doc_id, r.item_id): (r.start, r.end) for r in decontaminate.find_items(make_documents(texts).coalesce(1), benchmark).collect()}
+    assert set(found) == {(1, 1), (2, 1), (3, 2), (9, 3), (12, 1)}
+    start, end = found[1, 1]
+    assert abs(start - texts[1].index("Which")) <= 3 and abs(end - texts[1].index(" Nobody")) <= 12
+    assert texts[3][slice(*found[3, 2])] == "name  the RED planet"
+    assert found[12, 1] == (0, len(texts[12]) - 1)
