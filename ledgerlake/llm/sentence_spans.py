@@ -2,7 +2,10 @@
 
 A text is cut after sentence ends, line ends and the commas, semicolons and
 colons between clauses, so that a passage copied into the middle of a sentence
-still shares whole pieces with its source. From every piece, the shortest run
+still shares whole pieces with its source. Pieces of many words are cut further,
+at places that depend only on the words around them, so a passage inside one is
+cut alike wherever it stands. In scripts without spaces, every two letters count
+as a word. From every piece, the shortest run
 of at least two pieces and ten words is hashed. Where a run occurs more than
 once, all its occurrences but the first lose their sentences. The first one is
 that in the document with the smallest id, and there the earliest.
@@ -13,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +27,45 @@ from ledgerlake.llm.tables import read, stored
 
 LEAST_PIECES = 2
 LEAST_WORDS = 10
+# Pieces of more words are cut, before the word with the least hash of every so many in a row.
+LONG_PIECE = 20
+_WINDOW = 10
 _CUT = re.compile(rb"[.!?,;:|]\s+|\n\s*")
+# Letters of scripts without spaces: Thai and Lao, Burmese and Khmer, Chinese and Japanese.
+_LETTER = (rb"(?:\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}"
+           rb"|\xf0[\xa0-\xb3][\x80-\xbf]{2})")
+_UNSPACED = re.compile(_LETTER)
+_UNIT = re.compile(_LETTER + rb"|(?:(?!" + _LETTER + rb")\S)+")
+_WORD = re.compile(_LETTER + rb"{1,2}|(?:(?!" + _LETTER + rb")\S)+")
 _KEYS = ["run_high", "run_low"]
 
 
+def _places_to_cut(piece: bytes) -> list[int]:
+    """Where a lower-cased piece of many words is cut. Of equal hashes, the last one counts."""
+    units = list(_UNIT.finditer(piece))
+    if len(units) <= LONG_PIECE:
+        return []
+    keys = [(crc32(m[0]) << 32) - k for k, m in enumerate(units)]
+    least = {-min(keys[k:k + _WINDOW]) & 0xFFFFFFFF for k in range(len(keys) - _WINDOW + 1)}
+    return [units[k].start() for k in sorted(least - {0})]
+
+
 def pieces(text: bytes) -> tuple[list[int], list[list[bytes]]]:
     """The offsets of the pieces' edges, and each piece's lower-cased words."""
     edges = sorted({0, len(text), *(m.end() for m in _CUT.finditer(text))})
-    return edges, [text[a:b].lower().split() for a, b in zip(edges, edges[1:])]
+    lower = text.lower()
+    split = _WORD.findall if not text.isascii() and _UNSPACED.search(text) else bytes.split
+    words, cuts = [], []
+    for a, b in zip(edges, edges[1:]):
+        piece = lower[a:b]
+        own = split(piece)
+        places = _places_to_cut(piece) if len(own) > LONG_PIECE or split is not bytes.split else ()
+        if places:
+            cuts += [a + k for k in places]
+            words += [split(piece[i:j]) for i, j in zip([0, *places], [*places, len(piece)])]
+        else:
+            words.append(own)
+    return sorted(edges + cuts) if cuts else edges, words
 
 
 def runs(words: list[list[bytes]]) -> Iterator[tuple[int, int, bytes]]:

@@ -107,6 +107,21 @@ def test_the_first_document_keeps_a_repeated_passage(spark, make_documents):
     assert sentence_spans.remove_repeats(make_documents(texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("space", [" ", ""])
+def test_passages_without_punctuation_or_spaces_are_found(make_documents, space):
+    rng = random.Random(3)
+    # Made-up texts: words of letters, or Chinese letters in a row.
+    word = (lambda: "".join(rng.choices("abcdefgh", k=5))) if space else (lambda: chr(rng.randrange(0x4E00, 0x9FA0)))
+    own = [space.join(word() for _ in range(60)) for _ in range(4)]
+    passage, dull = space.join(word() for _ in range(80)), space.join([word(), word()] * 40)
+    texts = {1: space.join([own[0], passage, own[1]]), 2: space.join([own[2], passage, own[3]]), 3: dull, 4: dull, 5: passage}
+    got = by_id(sentence_spans.remove_repeats(make_documents(texts)), "text")
+    assert got[1] == (texts[1],) and got[4] == ("",)
+    assert got[2][0].startswith(own[2]) and got[2][0].endswith(own[3])
+    # Pieces at the edges of a passage differ with what surrounds it, and stay.
+    assert len(got[2][0]) < len(texts[2]) - len(passage) / 2 and len(got[5][0]) < len(passage) / 2
+
+
 def test_benchmark_items_are_found_despite_edits_and_only_they(spark, sf_small, make_documents, sample_texts):
     benchmark = spark.read.parquet(f"{sf_small}/benchmark.parquet")
     items = {r.item_id: r.text for r in benchmark.collect()}
