@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import (
     analytics, approx, changes, checks, hygiene, identity, intermediate, learning, monitoring, quality,
 )
-from ledgerlake.plans import dictionary, merge, refresh, storage
+from ledgerlake.plans import dictionary, merge, publishing, refresh, storage
 from ledgerlake.plans.models import MODEL_TABLES, build_models
 from ledgerlake.plans.storage import Lake, by_date
 from ledgerlake.session import apply_job_settings, run_folder
@@ -309,6 +309,14 @@ def lakehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.lakehouse_refresh(lake, RawTables.load(spark, source_dir), as_of=_stamp())
 
 
+def tested_marts_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish both marts, built from the raw rows that pass every test; shows the order fact."""
+    apply_job_settings(spark)
+    lake = Lake.fresh(spark, "tested_marts")
+    publishing.publish_tested_marts(lake, RawTables.load(spark, source_dir), _stamp())
+    return lake.table("fct_orders")
+
+
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The declared tests, run on tables stored by a refresh of the marts."""
     lake, _ = _lake_with(spark, source_dir, ("raw", "staging", "intermediate", "marts"))

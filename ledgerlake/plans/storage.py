@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from ledgerlake.session import run_folder, run_schema_name
 UNCOMPRESSED = {"parquet": "uncompressed", "orc": "none"}
 _VERSION_MARK = "__v"
 _SERVED = "served_version"
+_NEXT = "next_version"
+# The view that names the release which tables published together belong to.
+RELEASE = "published_release"
 PARTITIONED_WRITE_TASKS_PER_SHUFFLE_PARTITION = 4
 
 
@@ -51,6 +55,18 @@ def by_id(column: str, buckets: int | None = None) -> Layout:
     return Layout(bucket_by=column, buckets=buckets)
 
 
+@dataclass(frozen=True)
+class Version:
+    """A stored version of a table, and its columns in the order in which readers get them."""
+
+    table: str
+    columns: tuple[str, ...]
+
+    def listed(self, known: Sequence[str] | None = None) -> str:
+        """The columns for a SELECT; those that aren't ``known`` are null."""
+        return ", ".join(f"`{c}`" if known is None or c in known else f"NULL AS `{c}`" for c in self.columns)
+
+
 @dataclass
 class Lake:
     """A catalog schema of lake tables, created at ``location`` when missing."""
@@ -95,10 +111,18 @@ class Lake:
         a partition column to the end of the files' schema.
         """
         self.create()
+        older = self.versions(name)
+        self._serve(name, self.write_version(rows, name, layout, file_format, codec))
+        self.drop_versions(older)
+        return self.table(name)
+
+    def write_version(self, rows: DataFrame, name: str, layout: Layout = UNPARTITIONED,
+                      file_format: str | None = None, codec: str | None = None) -> Version:
+        """Store ``rows`` as a version of ``name`` that no reader sees yet."""
+        self.create()
         fmt = file_format or self.file_format
         compression = codec or self.codec or UNCOMPRESSED.get(fmt, "none")
         version = f"{name}{_VERSION_MARK}{time.time_ns()}{uuid.uuid4().hex[:6]}"
-        older = self.versions(name)
         writer_rows = rows
         if layout.partition_by:
             # Range-partition on (value, row hash): each task writes a contiguous
@@ -120,14 +144,49 @@ class Lake:
             n = layout.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             writer = writer.bucketBy(n, layout.bucket_by).sortBy(layout.bucket_by)
         writer.saveAsTable(self.qualified(version))
-        columns = ", ".join(f"`{c}`" for c in rows.columns)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('{_SERVED}' = '{version}') "
-            f"AS SELECT {columns} FROM {self.qualified(version)}"
-        )
-        for old in older:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(old)}")
-        return self.table(name)
+        return Version(version, tuple(rows.columns))
+
+    def _serve(self, name: str, version: Version) -> None:
+        self._set_view(name, f"SELECT {version.listed()} FROM {self.qualified(version.table)}", {_SERVED: version.table})
+
+    def _set_view(self, name: str, query: str, properties: Mapping[str, str]) -> None:
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({listed}) AS {query}")
+
+    def _set_release(self, release: str) -> None:
+        self._set_view(RELEASE, f"SELECT '{release}' AS release", {"release": release})
+
+    def publish(self, versions: Mapping[str, Version]) -> None:
+        """Serve written versions of several tables from one moment on.
+
+        First each view takes in the new version beside the old one, then the
+        release that they all read is replaced, which is a single catalog
+        operation. A stop at any point leaves either all old or all new
+        contents visible. A table published for the first time is empty until
+        then. Older versions are dropped afterwards.
+        """
+        if not self.exists(RELEASE):
+            self._set_release("none")
+        release = uuid.uuid4().hex
+        older = [v for name, new in versions.items() for v in self.versions(name) if v != new.table]
+        published = f"(SELECT release FROM {self.qualified(RELEASE)})"
+        for name, new in versions.items():
+            query = f"SELECT {new.listed()} FROM {self.qualified(new.table)} WHERE {published} = '{release}'"
+            properties = {_NEXT: new.table, "release": release}
+            if served := self.current_version(name):
+                known = self.table(served).columns
+                query = (f"SELECT {new.listed(known)} FROM {self.qualified(served)} WHERE {published} <> '{release}' "
+                         f"UNION ALL {query}")
+                properties[_SERVED] = served
+            self._set_view(name, query, properties)
+        self._set_release(release)
+        for name, new in versions.items():
+            self._serve(name, new)
+        self.drop_versions(older)
+
+    def drop_versions(self, versions: list[str]) -> None:
+        for version in versions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Append rows to the current version of ``name`` in place (columns by name)."""
@@ -168,8 +227,13 @@ class Lake:
         """The version that the view serves. A newer one may be left from a run that stopped before the swap."""
         if not self.exists(name):
             return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return {r[0]: r[1] for r in rows}.get(_SERVED)
+        found = self._properties(name)
+        if _NEXT in found and found["release"] == self._properties(RELEASE)["release"]:
+            return found[_NEXT]
+        return found.get(_SERVED)
+
+    def _properties(self, view: str) -> dict[str, str]:
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(view)}").collect()}
 
     def partitions(self, name: str) -> DataFrame:
         """The stored partitions of the table's current version."""
