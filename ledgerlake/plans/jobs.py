@@ -331,11 +331,13 @@ def data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- CSV export files -------------------------------------------------------
 
 def _loaded_exports(spark: SparkSession, source_dir: str) -> Lake:
+    """Write the export lines out as files and load those. Lines are parsed once, whatever is made of them."""
     apply_job_settings(spark)
-    lines = read_table(spark, source_dir, "export_lines")
-    loaded = csv_export.load_export(spark, lines, run_folder(spark, "exports"))
+    folder = run_folder(spark, "exports")
+    csv_export.write_export_files(read_table(spark, source_dir, "export_lines"), folder)
     lake = Lake.fresh(spark, "seeds")
-    for name, rows in loaded.items():
+    parsed = lake.store(csv_export.parse_lines(csv_export.read_export_files(spark, folder)), "export_rows")
+    for name, rows in csv_export.loaded_tables(parsed).items():
         lake.store(rows, "seed_quarantine" if name == "quarantine" else name)
     return lake
 

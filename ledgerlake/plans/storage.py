@@ -195,6 +195,14 @@ class Lake:
         rows.select(*order).write.insertInto(target, overwrite=False)
         self.spark.catalog.refreshTable(target)
 
+    def put_partitions(self, rows: DataFrame, name: str) -> None:
+        """Write ``rows`` into the partitions of ``name`` that they belong to. Whatever those held is replaced."""
+        target = self.qualified(self.current_version(name))
+        order = [f.name for f in self.spark.table(target).schema.fields]
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rows.select(*order).write.insertInto(target, overwrite=True)
+        self.spark.catalog.refreshTable(target)
+
     def rewrite_partitions(self, name: str, rows: DataFrame, column: str, affected: DataFrame) -> None:
         """Replace, in place, the partitions of ``name`` whose ``column`` value is in ``affected``.
 
