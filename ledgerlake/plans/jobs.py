@@ -13,11 +13,12 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import (
     analytics, approx, changes, checks, hygiene, identity, intermediate, learning, monitoring, quality,
 )
-from ledgerlake.plans import dictionary, merge, publishing, refresh, storage
+from ledgerlake.plans import dictionary, erasure, merge, publishing, refresh, storage
 from ledgerlake.plans.models import MODEL_TABLES, build_models
 from ledgerlake.plans.storage import Lake, by_date
 from ledgerlake.session import apply_job_settings, run_folder
@@ -422,6 +423,21 @@ def customer_updates_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.merge_profile_changes(lake, read_table(spark, source_dir, "customer_updates"))
 
 
+def customer_data_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store customers, their profile history and change log, erase deleted customers from all of them; shows the dimension."""
+    m = models(spark, source_dir)
+    updates = read_table(spark, source_dir, "customer_updates")
+    lake = Lake.fresh(spark, "erasure")
+    lake.store(read_table(spark, source_dir, "raw_customers"), "raw_customers")
+    for name in ("stg_customers", "dim_customers"):
+        lake.store(m[name], name, refresh.LAYOUTS[name])
+    merge.extend_profile_history(lake, updates)
+    erased = lake.store(erasure.erased_customers(updates), "erased_customers")
+    erasure.erase(lake, erased)
+    marked = lake.table("dim_customers").join(erased.withColumn("_erased", F.lit(True)), "customer_id", "left")
+    return marked.withColumn("is_erased", F.col("_erased").isNotNull()).drop("_erased")
+
+
 # --- streams ----------------------------------------------------------------
 
 def _event_feed(spark: SparkSession, source_dir: str) -> str:
@@ -459,6 +475,14 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
         read_table(spark, source_dir, "raw_customers"), read_table(spark, source_dir, "customer_updates"))
 
 
+def customer_golden_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person, over all customer ids that ever shared an e-mail address."""
+    m = models(spark, source_dir)
+    return identity.customer_golden_records(
+        customer_identity_resolution(spark, source_dir), read_table(spark, source_dir, "raw_customers"),
+        read_table(spark, source_dir, "customer_updates"), m["customer_orders"], m["customer_payments"])
+
+
 def duplicate_customer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_job_settings(spark)
     return identity.duplicate_customer_pairs(read_table(spark, source_dir, "raw_customers"))

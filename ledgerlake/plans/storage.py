@@ -112,19 +112,24 @@ class Lake:
         """
         self.create()
         older = self.versions(name)
-        self._serve(name, self.write_version(rows, name, layout, file_format, codec))
+        self.serve(name, self.write_version(rows, name, layout, file_format, codec))
         self.drop_versions(older)
         return self.table(name)
 
-    def write_version(self, rows: DataFrame, name: str, layout: Layout = UNPARTITIONED,
-                      file_format: str | None = None, codec: str | None = None) -> Version:
-        """Store ``rows`` as a version of ``name`` that no reader sees yet."""
+    def write_version(self, rows: DataFrame, name: str, layout: Layout = UNPARTITIONED, file_format: str | None = None,
+                      codec: str | None = None, as_distributed: bool = False) -> Version:
+        """Store ``rows`` as a version of ``name`` that no reader sees yet.
+
+        With ``as_distributed``, each task writes the rows that it has, one file for each partition or bucket.
+        """
         self.create()
         fmt = file_format or self.file_format
         compression = codec or self.codec or UNCOMPRESSED.get(fmt, "none")
         version = f"{name}{_VERSION_MARK}{time.time_ns()}{uuid.uuid4().hex[:6]}"
         writer_rows = rows
-        if layout.partition_by:
+        if as_distributed:
+            pass
+        elif layout.partition_by:
             # Range-partition on (value, row hash): each task writes a contiguous
             # run of partition values, and a hot value is split over several
             # tasks by the hash instead of landing in one. Many partition values
@@ -146,7 +151,8 @@ class Lake:
         writer.saveAsTable(self.qualified(version))
         return Version(version, tuple(rows.columns))
 
-    def _serve(self, name: str, version: Version) -> None:
+    def serve(self, name: str, version: Version) -> None:
+        """Let readers of ``name`` see a written version."""
         self._set_view(name, f"SELECT {version.listed()} FROM {self.qualified(version.table)}", {_SERVED: version.table})
 
     def _set_view(self, name: str, query: str, properties: Mapping[str, str]) -> None:
@@ -181,7 +187,7 @@ class Lake:
             self._set_view(name, query, properties)
         self._set_release(release)
         for name, new in versions.items():
-            self._serve(name, new)
+            self.serve(name, new)
         self.drop_versions(older)
 
     def drop_versions(self, versions: list[str]) -> None:
@@ -243,6 +249,28 @@ class Lake:
     def _properties(self, view: str) -> dict[str, str]:
         return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(view)}").collect()}
 
+    def superseded(self, name: str) -> list[str]:
+        """Versions that no reader sees: older ones, and those of runs that stopped before the swap."""
+        served = self.current_version(name)
+        return [version for version in self.versions(name) if version != served]
+
+    def names(self) -> list[str]:
+        """The tables that are served under a plain name."""
+        found = [t.name for t in self.spark.catalog.listTables(self.schema) if _VERSION_MARK not in t.name]
+        return sorted(name for name in found if self.current_version(name))
+
+    def description(self, version: str) -> dict[str, str]:
+        """What the catalog knows of a stored version, such as its location, format and number of buckets."""
+        return {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(version)}").collect()}
+
+    def layout(self, name: str) -> Layout:
+        """How the files of the served version are laid out."""
+        version = self.current_version(name)
+        columns = self.spark.catalog.listColumns(f"{self.schema}.{version}")
+        buckets = self.description(version).get("Num Buckets")
+        return Layout(next((c.name for c in columns if c.isPartition), None), next((c.name for c in columns if c.isBucket), None),
+                      int(buckets) if buckets else None)
+
     def partitions(self, name: str) -> DataFrame:
         """The stored partitions of the table's current version."""
         return self.spark.sql(f"SHOW PARTITIONS {self.qualified(self.current_version(name))}")
