@@ -365,8 +365,8 @@ def lake_to_jdbc(spark: SparkSession, source_dir: str, url: str | None = None,
     url = url or f"jdbc:derby:memory:publish_{uuid.uuid4().hex[:10]};create=true"
     props = properties or DERBY_PROPERTIES
     fct = models(spark, source_dir)["fct_orders"]
-    jdbc.write_table(fct, url, "FCT_ORDERS", props)
-    return jdbc.read_table(spark, url, "FCT_ORDERS", props)
+    jdbc.replace_table(fct, url, "FCT_ORDERS", props)
+    return jdbc.read_table(spark, url, "FCT_ORDERS", props, partition_column="order_id")
 
 
 # --- change feeds -----------------------------------------------------------
