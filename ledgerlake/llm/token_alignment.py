@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import read, stored
 from ledgerlake.llm.words import small_batches, text_bytes
 
-_BATCH_BYTES = 8 << 20
+# A batch is large, so that most of its stretches repeat; what is made from it is kept in smaller parts.
+_BATCH_BYTES = 16 << 20
+_PART_BYTES = 1 << 18
 _TEXT_BYTES = 1 << 18
 _SPACE = "▁"
 
@@ -174,8 +177,18 @@ def align_stretches(pair: TokenizerPair, stretches: pa.Array) -> Aligned:
                    ids_a[last_a] * len(pair.second_bytes) + ids_b[last_b], np.diff(np.searchsorted(common, offsets, "right")))
 
 
-def _align_batch(pair: TokenizerPair, batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = batch.column("text").fill_null("").cast(pa.large_string())
+def _in_parts(pair: TokenizerPair, stretches: pa.Array) -> Aligned:
+    """All distinct stretches of a batch, aligned in parts of bounded size."""
+    offsets = text_bytes_of(stretches)[1]
+    edges = np.flatnonzero(np.diff(offsets[:-1] // _PART_BYTES, prepend=-1)).tolist() + [len(stretches)]
+    parts = [align_stretches(pair, stretches.slice(a, b - a)) for a, b in zip(edges[:-1], edges[1:])]
+    return Aligned(*(pa.concat_arrays(x) if isinstance(x[0], pa.Array) else np.concatenate(x)
+                     for x in zip(*(vars(part).values() for part in parts))))
+
+
+def _stretches(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """All stretches of the texts, each with a space in front, then the n + 1 offsets of the texts in stretches and in bytes."""
+    texts = column.fill_null("").cast(pa.large_string())
     fronts = pc.if_else(pc.equal(texts, ""), "", " ").cast(pa.large_string())
     data, offsets = text_bytes_of(pc.binary_join_element_wise(fronts, texts, pa.scalar("", pa.large_string())))
     cut = np.zeros(len(data), bool)
@@ -183,12 +196,23 @@ def _align_batch(pair: TokenizerPair, batch: pa.RecordBatch) -> pa.RecordBatch:
     cut[offsets[1:][offsets[1:] > 0] - 1] = False  # a space alone isn't encoded like one behind a word
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.append(np.flatnonzero(cut), len(data))
-    bounds = np.searchsorted(starts, offsets)
-    coded = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
-                                  [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
+                                      [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
+    return stretches.dictionary_encode(), np.searchsorted(starts, offsets), offsets
+
+
+def _align_batch(pair: TokenizerPair, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    coded, bounds, offsets = _stretches(batch.column("text"))
     of = coded.indices.to_numpy().astype(np.int64)
+    found = _in_parts(pair, coded.dictionary) if len(of) else None
+    rows = np.flatnonzero(np.diff(offsets[:-1] // _PART_BYTES, prepend=-1)).tolist() + [batch.num_rows]
+    for a, b in zip(rows[:-1], rows[1:]):
+        yield _described(batch.column("doc_id").slice(a, b - a), found, of[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
+
+
+def _described(ids: pa.Array, found: Aligned | None, of: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    """Texts put together again from their stretches; ``bounds`` are the n + 1 offsets of the texts in ``of``."""
     if len(of):
-        found = align_stretches(pair, coded.dictionary)
         whole = _sums(~found.exact[of], bounds) == 0
         of, bounds = of[np.repeat(whole, np.diff(bounds))], np.append(0, np.cumsum(np.diff(bounds) * whole))
         n_first, n_second, n_links = (_sums(n[of], bounds) for n in (found.n_first, found.n_second, found.n_links))
@@ -198,21 +222,28 @@ def _align_batch(pair: TokenizerPair, batch: pa.RecordBatch) -> pa.RecordBatch:
         step = np.arange(n_links.sum()) - np.repeat(np.cumsum(found.n_links[of]) - found.n_links[of], found.n_links[of])
         links = found.links[np.repeat(begin[of], found.n_links[of]) + step]
     else:
-        n_first = n_second = n_links = np.zeros(batch.num_rows, np.int64)
-        groups, links = pa.array([""] * batch.num_rows, pa.string()), np.zeros(0, np.int64)
+        n_first = n_second = n_links = np.zeros(len(ids), np.int64)
+        groups, links = pa.array([""] * len(ids), pa.string()), np.zeros(0, np.int64)
     return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id"), pa.array(n_first), pa.array(n_second), pa.array(n_links), groups.cast(pa.string()),
+        [ids, pa.array(n_first), pa.array(n_second), pa.array(n_links), groups.cast(pa.string()),
          pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_links)).astype(np.int32)), pa.array(links))],
         names=["doc_id", "n_first", "n_second", "n_groups", "groups", "links"])
 
 
-def align(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def _digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The same rows with SHA-256 digests for groups, which are several times as long as the texts."""
+    found = [sha256(text.as_buffer()).hexdigest() if len(text.as_buffer()) else "" for text in batch.column("groups")]
+    return batch.set_column(batch.schema.get_field_index("groups"), "groups", pa.array(found, pa.string()))
+
+
+def align(documents: DataFrame, byte_level: str, pieces: bytes, digests: bool = False) -> DataFrame:
     """Every row's text as groups of corresponding tokens.
 
     ``byte_level`` is the JSON of a byte-level tokenizer, ``pieces`` a sentencepiece model that adds a space
     in front. Returns ``doc_id``, ``n_first`` and ``n_second`` (tokens of each), ``n_groups``, ``groups`` (ids
     written as ``a1,a2|b1;a3|b2,b3``) and ``links``: for each group its last token of the first tokenizer times
-    the second one's vocabulary size, plus its last token of the second. A null text, an empty one, and one that
+    the second one's vocabulary size, plus its last token of the second. With ``digests``, groups that aren't
+    empty are given as their hexadecimal SHA-256. A null text, an empty one, and one that
     either tokenizer can't give back byte by byte have no tokens. Other columns are ignored.
     """
     sent = documents.sparkSession.sparkContext.broadcast((byte_level, pieces))
@@ -220,7 +251,8 @@ def align(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(*sent.value)
         for batch in small_batches(batches, _BATCH_BYTES):
-            yield _align_batch(pair, batch)
+            yield from map(_digests, _align_batch(pair, batch)) if digests else _align_batch(pair, batch)
+            pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         aligned, "doc_id long, n_first long, n_second long, n_groups long, groups string, links array<long>")
@@ -268,9 +300,7 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     with open(os.path.join(tokenizer_folder, "piece_bpe_32k.model"), "rb") as file:
         pieces = file.read()
     n_second = sentencepiece.SentencePieceProcessor(model_proto=pieces).vocab_size()
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    aligned = stored(align(read(spark, folder, "documents"), byte_level, pieces)
-                     .withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    aligned = stored(align(read(spark, folder, "documents"), byte_level, pieces, digests=True), "aligned-tokens")
     out = with_link_counts(aligned, link_counts(aligned, n_second))
     return out.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups",
-                      F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+                      F.col("n_groups").alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
