@@ -1,20 +1,21 @@
-"""Scoring texts with a backoff n-gram model that is learned from the corpus itself.
-
-The model is an automaton. Its states are words, with an arc for every word
-that followed often enough, weighted with the discounted probability. All other
-words are reached over the state's failure arc, whose weight is the probability
-left over, and from there with their probability regardless of the word before.
-A text is read once from left to right, adding up the weights.
-
-Words are counted by 64-bit hash. Counts are exchanged as packed arrays of
-distinct keys, one per range of the key space, so a word that fills a third of
-the corpus costs no more than any other.
+"""Scoring texts with a smoothed n-gram model that is learned from the corpus itself.
+
+The model is a weighted automaton. A state is the text's last words. An arc for
+the next word weighs the smoothed share of those times that the word followed:
+its count, plus ``strength`` times its probability in the state for one word
+less, over the state's count plus ``strength``. A word without an arc is reached
+over the failure arc to that shorter state, whose weight is what the smoothing
+left over. A text is read once from left to right, adding up the logarithms.
+
+The automaton is never gathered anywhere. Texts are packed into batches. Each
+batch sends its distinct word sequences with their counts to the owners of the
+key ranges, once, and gets back how often the whole corpus has them. These are
+all the weights that reading its texts takes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,233 +25,145 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import read, stored
 from ledgerlake.llm.words import mix, small_batches, word_hashes
 
-# Pairs of words seen less often get no arc of their own.
-LEAST_PAIRS = 3
-DISCOUNT = 0.5
-# A model up to this size is sent to all executors; a larger one is joined with the texts' words.
-BROADCAST_BYTES = 256 << 20
+# Words in the longest counted sequence, the next word included.
+ORDER = 2
+# The weight of the shorter state, in words seen.
+STRENGTH = 50.0
 END = np.uint64(1)
 START = np.uint64(2)
-_KEYS_PER_RANGE = 1_000_000
-_FLUSH_TOKENS = 1_500_000
-_PACKED = "range int, keys binary, befores binary, counts binary"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_BATCH_BYTES = 8 << 20
+_KEYS_PER_RANGE = 2_000_000
+_PACKED = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("text", pa.large_string())])
 
 
-def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's words and its end, the word before each, and the n + 1 offsets of the texts."""
-    hashes, words = word_hashes(column)
-    offsets = words + np.arange(len(words))
-    out = np.full(offsets[-1], END, np.uint64)
-    is_word = np.ones(len(out), bool)
-    is_word[offsets[1:] - 1] = False
-    out[is_word] = hashes
-    before = np.empty_like(out)
-    before[1:] = out[:-1]
-    before[offsets[:-1][offsets[:-1] < len(out)]] = START
-    return out, before, offsets
-
-
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
-
-
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, an index of each, and the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return keys[first], order[first], np.add.reduceat(counts[order], first) if len(keys) else counts
-
-
-def _packed_counts(ranges: int, pairs: bool):
-    """Counts of distinct words or pairs of words, packed by range of their keys."""
-    def pack(words: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
-        keys, at, counts = _totals(pair_keys(before, words) if pairs else words, np.ones(len(words), np.int64))
-        before = before[at] if pairs else before[:0]
-        edges = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
-        spans = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-        blobs = [pa.array([part[s].tobytes() for _, s in spans], pa.binary()) for part in (keys, before, counts)]
-        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in spans], pa.int32()), *blobs],
-                                          names=["range", "keys", "befores", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in small_batches(batches):
-            held.append(tokens(batch.column("text"))[:2])
-            if sum(len(w) for w, _ in held) >= _FLUSH_TOKENS:
-                yield pack(*map(np.concatenate, zip(*held)))
-                held = []
-        if held:
-            yield pack(*map(np.concatenate, zip(*held)))
-    return count
-
-
-def _merge(least: int):
-    """One range's totals, without keys counted less than ``least`` times."""
-    def merge(table: pa.Table) -> pa.Table:
-        keys, before, counts = (
-            np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-            for name, kind in (("keys", np.uint64), ("befores", np.uint64), ("counts", np.int64)))
-        keys, at, counts = _totals(keys, counts)
-        often = counts >= least
-        before = before[at] if len(before) else keys
-        return pa.table({"key": keys[often].view(np.int64), "before": before[often].view(np.int64), "n": counts[often]})
-    return merge
-
-
-def _counted(texts: DataFrame, ranges: int, pairs: bool, least: int) -> DataFrame:
-    packed = texts.select("text").mapInArrow(_packed_counts(ranges, pairs), _PACKED)
-    return packed.groupBy("range").applyInArrow(_merge(least), "key long, before long, n long")
-
-
-@dataclass
-class Model:
-    """``words``: key, count and log10 weight of the failure arc; ``arcs``: key of a pair and its log10 probability."""
-
-    words: DataFrame
-    arcs: DataFrame
-    n_tokens: int
-    n_words: int
-
-    def log_base(self, count: Column) -> Column:
-        return F.log10((count + 1) / F.lit(float(self.n_tokens + self.n_words + 1)))
-
-
-def learn(texts: DataFrame, least_pairs: int = LEAST_PAIRS, discount: float = DISCOUNT) -> Model:
-    """Learn from the column ``text``; a null text is an empty one.
-
-    A word's own probability is its count plus one, over all tokens plus the
-    distinct words plus one for the unknown. An arc has its count less the
-    discount, over its state's count, plus its part of what is left over.
+def sequences(column: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the last one to ``order`` words at every place, and the n + 1 offsets of the texts.
+
+    Each text has a start in front and an end behind its words. Sequences don't reach over the start.
     """
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    ranges = 1 + size // (4 * _KEYS_PER_RANGE)
-    words = stored(_counted(texts, ranges, False, 1).drop("before"), "word-counts")
-    n_tokens, n_words, ends = words.agg(
-        F.sum("n"), F.count(F.lit(1)), F.sum(F.when(F.col("key") == int(END), F.col("n")))).first()
-    model = Model(words, words, n_tokens or 0, n_words)
-    pairs = stored(_counted(texts, ranges, True, least_pairs), "pair-counts")
-    # Each text starts once and ends once.
-    states = words.select("key", "n").union(words.sparkSession.range(1).select(
-        F.lit(int(START)).alias("key"), F.lit(ends or 0).alias("n")))
-    used = pairs.groupBy(F.col("before").alias("key")).agg(F.sum(F.col("n") - discount).alias("used"))
-    states = stored(states.join(used, "key", "left").select(
-        "key", "n", F.coalesce(F.log10(1 - F.col("used") / F.col("n")), F.lit(0.0)).alias("failure")), "model-states")
-    model.words = states
-    # The word of a pair isn't kept; its own probability is added when a text is read.
-    model.arcs = stored(pairs.join(states.select(F.col("key").alias("before"), F.col("n").alias("total")), "before").select(
-        "key", ((F.col("n") - discount) / F.col("total")).alias("share")), "model-arcs")
-    return model
-
-
-class Table:
-    """Values by 64-bit key, found for whole arrays of keys at once. Behind the last value stands a zero for absent keys."""
-
-    def __init__(self, keys: np.ndarray, *values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], [np.append(v[order], np.zeros(1, v.dtype)) for v in values]
-        self.shift = np.uint64(64 - max(1, int(np.log2(len(keys) + 2)) - 1))
-        starts = np.searchsorted(self.keys >> self.shift, np.arange((1 << (64 - int(self.shift))) + 1, dtype=np.uint64))
-        self.starts, self.most = starts.astype(np.int32), int(np.diff(starts).max())
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's place, or the number of keys where it is absent."""
-        out = np.full(len(keys), len(self.keys), np.int64)
-        slot = keys >> self.shift
-        at, end, left = self.starts[slot], self.starts[slot + np.uint64(1)], np.arange(len(keys))
-        for _ in range(self.most):
-            more = at < end
-            at, end, left = at[more], end[more], left[more]
-            hit = self.keys[at] == keys[left]
-            out[left[hit]] = at[hit]
-            at, end, left = at[~hit] + 1, end[~hit], left[~hit]
-        return out
-
-
-def _fetched(rows: DataFrame, kinds: dict[str, type]) -> list[np.ndarray]:
-    """Columns of a table whose size was checked, as arrays. They arrive packed, one partition after the other."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes, words = word_hashes(column)
+    offsets = words + 2 * np.arange(len(words))
+    tokens = np.full(offsets[-1], END, np.uint64)
+    is_word = np.ones(len(tokens), bool)
+    is_word[offsets[:-1]] = is_word[offsets[1:] - 1] = False
+    tokens[offsets[:-1]] = START
+    tokens[is_word] = hashes | END  # only keys of single words and the end are odd
+    keys = [tokens]
+    for n in range(2, order + 1):
+        before = np.append(np.uint64(0), keys[-1][:-1])
+        before[offsets[:-1]] = 0
+        keys.append(mix(before * _STEP + tokens + np.uint64(n)) & ~END)
+    return keys, offsets
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sums of their counts."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Bytes of equal significance side by side, which compress well for ordered keys and for small counts."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in batches of bounded size, compressed."""
+    for batch in (b for b in small_batches(batches, _BATCH_BYTES) if b.num_rows):
+        columns = [batch.column(f.name).cast(f.type) for f in _PACKED]
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _PACKED, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(pa.RecordBatch.from_arrays(columns, schema=_PACKED))
+        yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["texts"])
+
+
+def _unpack(texts: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(texts.as_buffer()).read_all().combine_chunks()
+
+
+def _counted(texts: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences of a batch, and how often those of learned texts occur."""
+    keys, offsets = sequences(texts.column("text"), order)
+    learned = np.repeat(texts.column("learned").to_numpy().astype(np.int64), np.diff(offsets))
+    return _totals(np.concatenate(keys), np.tile(learned, order))
+
+
+def _ask(ranges: int, order: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blobs = [[batch.column(name).to_numpy().astype(kind).tobytes()] for name, kind in kinds.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(b, pa.binary()) for b in blobs], names=list(kinds))
-
-    out, done = [np.empty(rows.count(), kind) for kind in kinds.values()], 0
-    packed = rows.select(*kinds).mapInArrow(pack, ", ".join(f"{name} binary" for name in kinds))
-    for row in packed.toLocalIterator():
-        parts = [np.frombuffer(blob, array.dtype) for blob, array in zip(row, out)]
-        for part, array in zip(parts, out):
-            array[done:done + len(part)] = part
-        done += len(parts[0])
-    return out
-
-
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-
-
-def _read_texts(tables, total: float):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, arcs = tables.value
-        (counts, failures), (shares,) = words.values, arcs.values
-        for batch in small_batches(batches):
-            word, before, offsets = tokens(batch.column("text"))
-            count = counts[words.find(word)]
-            own = (count + 1.0) / total
-            left = failures[words.find(before)].astype(np.float64)
-            share = shares[arcs.find(pair_keys(before, word))]
-            at = offsets[:-1]
-            sums = [np.add.reduceat(x, at) for x in (
-                (count > 0).astype(np.int64), np.log10(own), np.log10(share + 10.0 ** left * own))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), *map(pa.array, sums)],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-    return score
-
-
-def _rows_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct pairs of words and how often they occur."""
-    for batch in batches:
-        word, before, offsets = tokens(batch.column("text"))
-        for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-            keys, at, times = _totals(pair_keys(before[a:b], word[a:b]), np.ones(b - a, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), batch.column("row")[row].as_py(), np.int64)), pa.array(keys.view(np.int64)),
-                 pa.array(word[a:b][at].view(np.int64)), pa.array(before[a:b][at].view(np.int64)), pa.array(times)],
-                names=["row", "pair", "word", "before", "times"])
-
-
-def _join_texts(texts: DataFrame, model: Model) -> DataFrame:
-    """The same scores by joins, for models too large to send to every executor."""
-    numbered = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
-    pairs = numbered.mapInArrow(_rows_of_pairs, "row long, pair long, word long, before long, times long")
-    words = model.words.where(F.col("key") != int(START))
-    joined = (pairs.join(words.select(F.col("key").alias("word"), "n"), "word", "left")
-              .join(model.words.select(F.col("key").alias("before"), "failure"), "before", "left")
-              .join(model.arcs.withColumnRenamed("key", "pair"), "pair", "left"))
-    count = F.coalesce("n", F.lit(0))
-    own = (count + 1) / F.lit(float(model.n_tokens + model.n_words + 1))
-    weight = F.coalesce("share", F.lit(0.0)) + F.pow(F.lit(10.0), F.coalesce("failure", F.lit(0.0))) * own
-    sums = joined.groupBy("row").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * F.log10(own)).alias("base_score"), F.sum(F.col("times") * F.log10(weight)).alias("score"))
-    return numbered.select("row", "doc_id").join(sums, "row").drop("row")
-
-
-def score(documents: DataFrame, model: Model, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Per row of ``documents``: its tokens, those the model knows, and the log10 probability of the text.
-
-    ``base_score`` takes each word by itself; ``score`` takes it after the word before.
+            for number, packed in zip(batch.column("batch"), batch.column("texts")):
+                keys, counts = _counted(_unpack(packed), order)
+                edges = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+                spans = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for k, _ in spans], pa.int32()), pa.array([number.as_py()] * len(spans), pa.int64()),
+                     *(pa.array([_planes(x[s]) for _, s in spans], pa.binary()) for x in (keys, counts))],
+                    names=["range", "batch", "keys", "counts"])
+    return ask
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Corpus counts of one range of keys, for every batch in the order in which it sent its keys.
+
+    The first row also has the range's learned tokens and distinct words.
+    """
+    keys = [_from_planes(x.as_buffer(), np.uint64) for x in table.column("keys")]
+    known, totals = _totals(np.concatenate(keys), np.concatenate([_from_planes(x.as_buffer(), np.int64) for x in table.column("counts")]))
+    answers = [_planes(totals[np.searchsorted(known, own)]) for own in keys]
+    single = totals[(known & END).astype(bool)]
+    tokens, words = np.zeros((2, len(keys)), np.int64)
+    tokens[0], words[0] = single.sum(), (single > 0).sum()
+    return pa.table({"batch": table.column("batch"), "range": table.column("range"), "totals": pa.array(answers, pa.binary()),
+                     "tokens": pa.array(tokens), "words": pa.array(words)})
+
+
+_SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
+
+
+def _read_texts(order: int, strength: float, total: float):
+    def read_texts(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _unpack(packed.column("texts")[0])
+        keys, offsets = sequences(texts.column("text"), order)
+        known = _totals(np.concatenate(keys), np.zeros(order * len(keys[0]), np.int8))[0]
+        totals = np.concatenate([_from_planes(x.as_buffer(), np.int64) for x in answers.sort_by("range").column("totals")])
+        counts = [totals[np.searchsorted(known, k)] for k in keys]
+        base = weight = (counts[0] + 1.0) / total
+        for state, count in zip(counts, counts[1:]):
+            weight = (count + strength * weight) / (np.append(0, state[:-1]) + strength)
+        at = np.ones(len(base), bool)
+        at[offsets[:-1]] = False  # a start is a state, but no word
+        starts = offsets[:-1] - np.arange(len(offsets) - 1)
+        sums = [np.add.reduceat(x[at], starts) for x in ((counts[0] > 0).astype(np.int64), np.log10(base), np.log10(weight))]
+        return pa.table([texts.column("doc_id"), texts.column("learned"), pa.array(np.diff(offsets) - 1), *map(pa.array, sums)],
+                        names=["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
+    return read_texts
+
+
+def score(documents: DataFrame, learned: Column, order: int = ORDER, strength: float = STRENGTH) -> DataFrame:
+    """The log10 probability of every text under a model of those rows for which ``learned`` is true.
+
+    Returns per row ``doc_id``, ``learned``, ``n_tokens`` (words and one end), ``n_known`` (those in learned
+    texts), ``base_score`` (each word by itself), ``score`` (each word after those before it) and
+    ``train_tokens``. A null text is an empty one, which has only an end. Rows with equal ids are scored each
+    by itself. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if 16 * model.n_words + 12 * model.arcs.count() > broadcast_bytes:
-        return _join_texts(texts, model)
-    words = _fetched(model.words, {"key": np.int64, "n": np.int32 if model.n_tokens < 1 << 31 else np.int64,
-                                   "failure": np.float32})
-    arcs = _fetched(model.arcs, {"key": np.int64, "share": np.float32})
-    words[1][words[0] == int(START)] = 0  # no text has the start as a word
-    tables = tuple(Table(keys.view(np.uint64), *values) for keys, *values in (words, arcs))
-    del words, arcs
-    sent = documents.sparkSession.sparkContext.broadcast(tables)
-    return texts.mapInArrow(_read_texts(sent, float(model.n_tokens + model.n_words + 1)), _SCORES)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learned, F.lit(False)).alias("learned"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+    packed = stored(rows.mapInArrow(_pack, "texts binary").withColumn("batch", F.monotonically_increasing_id()), "packed-texts")
+    size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    asked = packed.mapInArrow(_ask(1 + order * size // (5 * _KEYS_PER_RANGE), order), "range int, batch long, keys binary, counts binary")
+    answers = stored(asked.groupBy("range").applyInArrow(_answer, "batch long, range int, totals binary, tokens long, words long"), "sequence-counts")
+    tokens, words = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    scores = packed.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
+        _read_texts(order, strength, float(tokens + words + 1)), _SCORES)
+    return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:
@@ -260,8 +173,5 @@ def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model of the documents that aren't held out."""
-    documents = read(spark, folder, "documents").select("doc_id", "text")
-    model = learn(documents.where(~held_out(F.col("doc_id"))))
-    return score(documents, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = score(read(spark, folder, "documents"), ~held_out(F.col("doc_id")))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
