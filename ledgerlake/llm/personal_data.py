@@ -37,10 +37,12 @@ _CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile("[0-9@]")
 _NOT_DIGIT = re.compile("[^0-9]+")
-_NUMBER = re.compile(r"\+?(?<![0-9])[(0-9][0-9().\x20-]{5,}(?<=[0-9])")
-_ADDRESS = re.compile(r"[^\s@]*@[^\s@]*")
+_NUMBER_LIKE = re.compile(r"[0-9().\x20-]{6,}")
+_NUMBER_START = re.compile("[(0-9]")
+_WORD = re.compile(r"\S+")
 
-STEPS = 10
+# Messages are final when none of them changes by more than this.
+SETTLED = 1e-3
 _TAIL = 7  # digits that two numbers must share at either end to be linked
 _MOST_DIGITS = 20
 _SMOOTHING = 1.0
@@ -73,7 +75,7 @@ def pattern_spans(text: str) -> list[Span]:
         return []
     found = [(start, 0, end) for start, end in _emails(text)]
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+              if all(part.lstrip("0").rjust(3, "0") <= "255" and len(part.lstrip("0")) <= 3 for part in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -82,6 +84,28 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _number_spots(text: str) -> Iterator[tuple[int, int]]:
+    """Six characters or more of numbers, with a plus sign or a bracket in front; each run of such characters is read once."""
+    for run in _NUMBER_LIKE.finditer(text):
+        first = _NUMBER_START.search(run[0])
+        end = run.start() + len(run[0].rstrip("(). -"))
+        if first and end - run.start() - first.start() >= 6:
+            start = run.start() + first.start()
+            yield start - (text[start - 1:start] == "+"), end
+
+
+def _address_spots(text: str) -> Iterator[tuple[int, int]]:
+    """Every @ with what stands around it up to white space or the next @; the part between two belongs to the first."""
+    if "@" not in text:
+        return
+    for word in _WORD.finditer(text):
+        first, *rest = word[0].split("@")
+        start, at = word.start(), word.start() + len(first)
+        for part in rest:
+            yield start, at + 1 + len(part)
+            start = at = at + 1 + len(part)
+
+
 @dataclass
 class Spots:
     """The nodes of one text: where they lie, their shapes, links between them, and labels that patterns gave."""
@@ -95,17 +119,19 @@ class Spots:
 def spots(text: str, found: list[Span]) -> Spots:
     """Everything built like personal data. Each spot is linked with the last one that shares an end or a name."""
     places, shapes, links, last = [], [], [], {}
-    matches = sorted([*_NUMBER.finditer(text), *_ADDRESS.finditer(text)], key=lambda m: m.start())
-    for node, m in enumerate(matches):
-        if "@" in m[0]:
-            name, _, host = m[0].lower().partition("@")
+    for node, (start, end) in enumerate(sorted([*_number_spots(text), *_address_spots(text)])):
+        spot = text[start:end]
+        if "@" in spot:
+            name, _, host = spot.lower().partition("@")
             keys = [("@", name.strip(".,;:()<>\"'"))] if name else []
             shape = f"@ {bool(name):d}{'.' in host.strip('.'):d}"
         else:
-            digits = _NOT_DIGIT.sub("", m[0])
+            digits = _NOT_DIGIT.sub("", spot)
             keys = [("first", digits[:_TAIL]), ("last", digits[-_TAIL:])] if len(digits) >= _TAIL else []
-            shape = f"{min(len(digits), _MOST_DIGITS)} {m[0][0] == '+':d}{m[0].count('.') == 3:d}{'(' in m[0]:d}{'-' in m[0]:d}"
-        places.append(m.span())
+            shape = f"{min(len(digits), _MOST_DIGITS)} {spot[0] == '+':d}{spot.count('.') == 3:d}{'(' in spot:d}{'-' in spot:d}"
+            if 12 <= len(digits) <= 19:  # a wrong check digit speaks against a card
+                shape += f" {luhn(digits):d}"
+        places.append((start, end))
         shapes.append(shape)
         links += sorted({(last[k], node) for k in keys if k in last})
         last.update(dict.fromkeys(keys, node))
@@ -126,28 +152,30 @@ class Potentials:
     agreement: float
 
 
-def further_spans(text: str, found: list[Span], potentials: Potentials, steps: int = STEPS) -> list[Span]:
+def further_spans(text: str, found: list[Span], potentials: Potentials) -> list[Span]:
     """Spots that the patterns missed and that the random field labels as personal data."""
     nodes = spots(text, found)
-    if not nodes.links or (nodes.labels >= 0).all():
+    if (nodes.labels >= 0).all():
         return []
     flat = np.log(np.full(NONE + 1, 1 / (NONE + 1)))
     own = np.array([potentials.shapes.get(shape, flat) for shape in nodes.shapes])
     seen = np.flatnonzero(nodes.labels >= 0)
     own[seen] = -50.0
     own[seen, nodes.labels[seen]] = 0.0
-    a, b = np.array(nodes.links).T
+    a, b = np.array(nodes.links, np.int64).reshape(-1, 2).T
     source, target = np.concatenate([a, b]), np.concatenate([b, a])
     back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
-    messages = np.zeros((len(source), NONE + 1))
-    for _ in range(steps):
+    messages, change, step = np.zeros((len(source), NONE + 1)), float(len(source)), 0.5
+    while change > SETTLED:
         total = own.copy()
         np.add.at(total, target, messages)
         sent = total[source] - messages[back]
         # A link favours equal labels: either the label itself, or any label at a penalty.
         rest = np.logaddexp.reduce(sent, axis=1, keepdims=True) - potentials.agreement
         new = np.logaddexp(sent, rest)
-        messages = (messages + new - np.logaddexp.reduce(new, axis=1, keepdims=True)) / 2
+        moved = step * (new - np.logaddexp.reduce(new, axis=1, keepdims=True) - messages)
+        messages, change = messages + moved, np.abs(moved).max()
+        step *= 0.99  # messages that go round in circles settle too
     total = own.copy()
     np.add.at(total, target, messages)
     best = total.argmax(1)
@@ -192,7 +220,7 @@ def _find(potentials: Potentials):
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 found = pattern_spans(text)
-                more = further_spans(text, found, potentials) if found else []
+                more = further_spans(text, found, potentials) if _HINT.search(text) else []
                 counts = Counter(kind for _, kind, _ in found)
                 rows.append([*(counts[k] for k in range(NONE)), _joined(found), _joined(sorted(found + more))])
             columns = list(zip(*rows)) or [()] * (NONE + 2)
