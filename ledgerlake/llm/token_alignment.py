@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -96,10 +97,11 @@ class TokenizerPair:
                 spans = np.append(np.flatnonzero((of_text & 0xC0) != 0x80), len(of_text))[spans]
             first.append((np.array(found.ids, np.int64), *spans.T + edge))
             # The second tokenizer adds the space in front by itself.
-            spans = np.array([(p.id, p.begin + 1, p.end + 1) for p in self.second.encode(text[1:], return_type="proto").pieces],
-                             np.int64).reshape(-1, 3)
-            spans[:1, 1] = 0
-            second.append((spans[:, 0], *spans[:, 1:].T + edge))
+            pieces = self.second.encode(text[1:], return_type="proto").pieces
+            ids, ends = (np.fromiter(map(attrgetter(name), pieces), np.int64, len(pieces)) for name in ("id", "end"))
+            starts = np.fromiter(map(attrgetter("begin"), pieces), np.int64, len(pieces))
+            starts[:1] = -1
+            second.append((ids, starts + edge + 1, ends + edge + 1))
         return self._tokens(data, first, self.first_bytes), self._tokens(data, second, self.second_bytes)
 
     @staticmethod
