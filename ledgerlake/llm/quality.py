@@ -2,12 +2,13 @@
 
 Each rule votes that a document is good (+1), bad (-1), or abstains (0). How
 often good and bad documents draw each vote from each rule is estimated from
-the votes alone, within bounds on what the rules can do. A document is kept if
-its posterior probability of being good is at least one half.
+the votes alone, starting from counts that stand for what is known beforehand.
+A document is kept if its posterior probability of being good is at least one
+half. So a rule that often errs loses its say, however many documents it votes against.
 
-Everything runs as DataFrame expressions. The estimation reads one row per
-distinct combination of votes, of which there are at most 3 to the number of
-rules, whatever the number of documents.
+Everything that grows with the documents runs as DataFrame expressions. The
+estimation itself takes one row per distinct combination of votes, of which there
+are at most 3 to the number of rules.
 """
 
 from __future__ import annotations
@@ -25,14 +26,12 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-STEPS = 30
-# What is known of the rules beforehand: they vote against few good documents and
-# find some of the bad ones. Without these bounds, a defect that never comes with
-# another one would be taken for a trait of good documents.
-MOST_FALSE_ALARMS = 0.002
-LEAST_DETECTED = 0.2
-# Votes added to each count, which keep the estimates off 0 and 1.
-_SMOOTHING = 1.0
+# What is known beforehand, as numbers of documents or votes that are added to the counted ones:
+# good and bad documents, and votes against and for good and bad ones.
+DOCUMENTS = 90, 10
+VOTES_ON_GOOD = 1, 99
+VOTES_ON_BAD = 1, 1
+_GAIN = 1e-4
 
 
 def _vote(good: Column, bad: Column) -> Column:
@@ -111,36 +110,62 @@ class VoteModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit(votes: DataFrame, rules: list[str], steps: int = STEPS) -> VoteModel:
+Patterns = list[tuple[tuple[int, ...], int]]
+
+
+def _shares(patterns: Patterns, beliefs: list[float], known: tuple[int, int], rule: int) -> tuple[float, float]:
+    """The shares of a rule's votes that are against and for documents of one class."""
+    against, for_them = (prior + sum(n * p for (votes, n), p in zip(patterns, beliefs) if votes[rule] == vote)
+                         for prior, vote in zip(known, (-1, 1)))
+    return against / (against + for_them), for_them / (against + for_them)
+
+
+def _maximise(patterns: Patterns, rules: list[str], doubted: frozenset[int]) -> tuple[float, VoteModel]:
+    """Expectation-maximisation from the belief that a vote against a document is right unless its rule is doubted.
+
+    Returns the log-probability of the votes and of the model, which grows with each step, and the model.
+    """
+    beliefs = [0.05 if any(v == -1 for r, v in enumerate(votes) if r not in doubted) else 0.95 for votes, _ in patterns]
+    reached, gain = -math.inf, math.inf
+    while gain > _GAIN:
+        good = DOCUMENTS[0] + sum(n * p for (_, n), p in zip(patterns, beliefs))
+        share = good / (sum(DOCUMENTS) + sum(n for _, n in patterns))
+        on_good = [_shares(patterns, beliefs, VOTES_ON_GOOD, r) for r in range(len(rules))]
+        on_bad = [_shares(patterns, [1 - p for p in beliefs], VOTES_ON_BAD, r) for r in range(len(rules))]
+        classes = (share, DOCUMENTS[0], on_good, VOTES_ON_GOOD), (1 - share, DOCUMENTS[1], on_bad, VOTES_ON_BAD)
+        found = sum(
+            count * math.log(part) + sum(k * math.log(p) for shares in table for k, p in zip(known, shares))
+            for part, count, table, known in classes)
+        beliefs = []
+        for votes, n in patterns:
+            of_good, of_bad = (math.log(part) + sum(math.log(table[r][v > 0]) for r, v in enumerate(votes) if v)
+                               for part, _, table, _ in classes)
+            both = max(of_good, of_bad) + math.log1p(math.exp(-abs(of_good - of_bad)))
+            found += n * both
+            beliefs.append(math.exp(of_good - both))
+        reached, gain = found, found - reached
+    sides = ({rule: {-1: against, 0: 1.0, 1: for_them} for rule, (against, for_them) in zip(rules, table)} for table in (on_good, on_bad))
+    return reached, VoteModel(share, *sides)
+
+
+def fit(votes: DataFrame, rules: list[str]) -> VoteModel:
     """Estimate the vote model from a table of votes, one column per rule.
 
-    It starts from the belief that documents with a vote against them are bad,
-    which fixes the meaning of the two classes. An empty table gives an even
-    model. Abstentions carry no evidence.
+    The estimation starts with trust in all rules. Then it doubts one more rule
+    at a time, as long as that explains all votes better. An empty table gives
+    the model that is known beforehand. Abstentions carry no evidence.
     """
-    patterns = stored(votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")), "vote-patterns").coalesce(1)
-    against = sum((F.col(r) == -1).cast("int") for r in rules)
-    belief, model, before = F.when(against == 0, 0.95).otherwise(0.05), VoteModel(0.5), None
-    for _ in range(steps):
-        p = patterns.withColumn("p", belief)
-        sums = [F.sum(F.col("n") * F.col("p")).alias("good"), F.sum(F.col("n") * (1 - F.col("p"))).alias("bad")]
-        for r in rules:
-            for vote in (-1, 1):
-                here = F.when(F.col(r) == vote, F.col("n")).otherwise(0)
-                sums += [F.sum(here * F.col("p")).alias(f"good {r} {vote}"),
-                         F.sum(here * (1 - F.col("p"))).alias(f"bad {r} {vote}")]
-        row = {k: v or 0.0 for k, v in p.agg(*sums).first().asDict().items()}
-        model = VoteModel((row["good"] + _SMOOTHING) / (row["good"] + row["bad"] + 2 * _SMOOTHING))
-        for side, table in (("good", model.good), ("bad", model.bad)):
-            for r in rules:
-                up, down = row[f"{side} {r} 1"] + _SMOOTHING, row[f"{side} {r} -1"] + _SMOOTHING
-                against = down / (up + down)
-                against = min(against, MOST_FALSE_ALARMS) if side == "good" else max(against, LEAST_DETECTED)
-                table[r] = {1: 1 - against, -1: against, 0: 1.0}
-        belief = model.posterior()
-        if before is not None and abs(model.good_share - before) < 1e-6:
+    counted = votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).orderBy(*rules).collect()
+    patterns = [(tuple(row[r] for r in rules), row["n"]) for row in counted]
+    doubted: frozenset[int] = frozenset()
+    reached, model = _maximise(patterns, rules, doubted)
+    while len(doubted) < len(rules):
+        tries = [doubted | {r} for r in range(len(rules)) if r not in doubted]
+        found = [(*_maximise(patterns, rules, t), t) for t in tries]
+        best = max(found, key=lambda x: x[0])
+        if best[0] <= reached + 10 * _GAIN:
             break
-        before = model.good_share
+        reached, model, doubted = best
     return model
 
 
@@ -148,14 +173,14 @@ def assess(documents: DataFrame, rules: dict[str, Column] | None = None) -> Data
     """Measures, votes' posterior ``quality`` and the verdict ``kept``, one row per row of ``documents``.
 
     Documents under ten words, or with over 20 % of their words in repeated
-    runs, fail outright (``base_failed``).
+    runs, fail outright (``base_failed``) and take no part in the estimation.
     """
     rules = rules or default_rules()
     measures = stored(measured(documents), "text-measures")
     votes = measures.select("*", *[vote.alias(name) for name, vote in rules.items()])
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return (votes.withColumn("quality", fit(votes, list(rules)).posterior())
+    return (votes.withColumn("quality", fit(votes.where(~failed), list(rules)).posterior())
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
 
