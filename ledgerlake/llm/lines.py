@@ -8,35 +8,43 @@ The ledger stores one row per document and key, in append-only batches, so
 documents can be added and deleted at any time and the sharing stays exact.
 Shared keys are also kept in cuckoo filters, one per shard of the key space.
 They let cleaning skip nearly all lines that no other document has before
-anything is shuffled.
+anything is shuffled. References are stored in key order, so that each group of
+filters is held against its own stretch of them.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.cuckoo import CuckooFilter, FilterFull
+from ledgerlake.llm.journal import Journal
 from ledgerlake.llm.tables import read
 from ledgerlake.session import run_folder
 
 MIN_CHARS = 10
 SPACE = b" \t\n\v\f\r"
 KEYS_PER_SHARD = 500_000
-# Filters up to this size in total are sent to all executors; beyond it, cleaning
-# goes straight to the exact table.
+# Filters are sent to all executors in groups of up to this size.
 BROADCAST_BYTES = 64 << 20
 
 _REFERENCE = "key_high long, key_low long, holder long, step int"
 _DELETION = "holder long, step int"
+_COUNT = "key_high long, key_low long, references long, first_holder long"
 _FILTER = "shard int, cells binary"
 
 
+def _shard(shards: int) -> Column:
+    """Shards are equal ranges of the keys' upper half."""
+    return F.shiftright((F.shiftright("key_high", 32) + (1 << 31)) * shards, 32).cast("int")
+
+
 def line_key(line: bytes, min_chars: int) -> bytes | None:
     """A 16-byte digest of the line's key, or None where the key is too short."""
     key = line.strip(SPACE).lower()
@@ -87,91 +95,84 @@ class LineLedger:
 
     ``add`` and ``delete`` each append one batch, numbered by ``step``. A
     deletion covers what its document added in earlier steps, so a document
-    can come back later.
+    can come back later. Another ledger on the same folder goes on where the
+    last one ended.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, min_chars: int = MIN_CHARS):
         self.spark, self.min_chars = spark, min_chars
         self.folder = folder or run_folder(spark, "line-ledger")
-        self.step = 0
-        self.shards = 1
-        self._batches: dict[str, list[str]] = {"references": [], "deletions": []}
-        self._filters: str | None = None
-
-    def _table(self, kind: str, schema: str) -> DataFrame:
-        paths = self._batches[kind]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def references(self) -> DataFrame:
-        """One row per document and distinct key, without deleted documents."""
-        rows = self._table("references", _REFERENCE)
-        if not self._batches["deletions"]:
+        self._journal = Journal(spark, self.folder, "kind string, rows string, counts string, filters string, shards int")
+
+    @property
+    def step(self) -> int:
+        return len(self._journal.entries)
+
+    @property
+    def shards(self) -> int:
+        return self._journal.entries[-1].shards if self.step else 1
+
+    def _batches(self, kind: str) -> list[str]:
+        return [e.rows for e in self._journal.entries if e.kind == kind]
+
+    def references(self, new: str | None = None, deleted: str | None = None) -> DataFrame:
+        """One row per document and distinct key, without deleted documents; ``new`` and ``deleted`` name batches to count in."""
+        rows = self._journal.read(_REFERENCE, *self._batches("references"), *filter(None, [new]))
+        deletions = [*self._batches("deletions"), *filter(None, [deleted])]
+        if not deletions:
             return rows
-        last = self._table("deletions", _DELETION).groupBy("holder").agg(F.max("step").alias("deleted"))
+        last = self._journal.read(_DELETION, *deletions).groupBy("holder").agg(F.max("step").alias("deleted"))
         return rows.join(last, "holder", "left").where("deleted IS NULL OR step > deleted").drop("deleted")
 
     def counts(self) -> DataFrame:
         """Exact reference counts of the shared keys, and each key's first document."""
-        return (self.references().groupBy("key_high", "key_low")
-                .agg(F.count(F.lit(1)).alias("references"), F.min("holder").alias("first_holder"),
-                     F.max("holder").alias("last_holder"))
-                .where("first_holder < last_holder").drop("last_holder"))
+        return self._journal.read(_COUNT, *[e.counts for e in self._journal.entries[-1:]])
 
     def add(self, documents: DataFrame) -> "LineLedger":
         """Insert documents (``doc_id``, ``text``). Rows without an id or a text hold no lines."""
         rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             _references(self.min_chars, self.step + 1), _REFERENCE)
-        return self._append("references", rows)
+        batch = self._journal.write(rows.sortWithinPartitions("key_high"), "references")
+        return self._finish("references", batch, self.references(new=batch))
 
     def delete(self, doc_ids: DataFrame) -> "LineLedger":
         """Take back all lines of the documents listed in ``doc_id``."""
         rows = doc_ids.select(F.col("doc_id").cast("long").alias("holder"), F.lit(self.step + 1).alias("step"))
-        return self._append("deletions", rows.where("holder IS NOT NULL"))
-
-    def _append(self, kind: str, rows: DataFrame) -> "LineLedger":
-        self.step += 1
-        path = f"{self.folder}/{kind}-{self.step}"
-        rows.write.parquet(path)
-        self._batches[kind].append(path)
-        self._refresh_filters()
-        return self
-
-    def _shard(self):
-        return F.pmod(F.col("key_high"), F.lit(self.shards)).cast("int")
-
-    def _refresh_filters(self) -> None:
-        """Store the new counts, and apply to each shard's filter the keys that became or ceased to be shared."""
-        path = f"{self.folder}/counts-{self.step}"
-        self.counts().write.parquet(path)
-        counts = self.spark.read.parquet(path)
-        before, self._counts = getattr(self, "_counts", None), counts
-        n = counts.count()
-        keys = ["key_high", "key_low"]
-        if before is None or n > self.shards * KEYS_PER_SHARD * 2:
-            self.shards, self._filters = 1 + n // KEYS_PER_SHARD, None
-            changes = counts.select("key_low", F.lit(True).alias("added"), self._shard().alias("shard"))
-        else:
+        batch = self._journal.write(rows.where("holder IS NOT NULL"), "deletions")
+        return self._finish("deletions", batch, self.references(deleted=batch))
+
+    def _finish(self, kind: str, batch: str, references: DataFrame) -> "LineLedger":
+        """Store the new counts, apply to each shard's filter the keys that became or ceased to be shared, and record the batch."""
+        shared = (references.groupBy("key_high", "key_low")
+                  .agg(F.count(F.lit(1)).alias("references"), F.min("holder").alias("first_holder"), F.max("holder").alias("last_holder"))
+                  .where("first_holder < last_holder").drop("last_holder"))
+        stored_counts = self._journal.write(shared, "counts")
+        counts, before, keys = self._journal.read(_COUNT, stored_counts), self.counts(), ["key_high", "key_low"]
+        n, shards = counts.count(), self.shards
+        if self.step and n <= shards * KEYS_PER_SHARD * 2:
             added = counts.join(before, keys, "left_anti").withColumn("added", F.lit(True))
             removed = before.join(counts, keys, "left_anti").withColumn("added", F.lit(False))
-            changes = added.unionByName(removed).select("key_low", "added", self._shard().alias("shard"))
-        path = f"{self.folder}/filters-{self.step}"
-        old = self.filters()
-        whole = counts.select("key_low", self._shard().alias("shard"))
-        try:
-            self._apply(old, changes).write.parquet(path)
-        except Exception as error:
-            if FilterFull.__name__ not in str(error):
-                raise
-            path += "-rebuilt"  # a shard outgrew its filter: build all from the exact table
-            empty = self.spark.createDataFrame([], _FILTER)
-            self._apply(empty, whole.withColumn("added", F.lit(True))).write.parquet(path)
-        self._filters = path
+            changes = added.unionByName(removed).select("key_low", "added", _shard(shards).alias("shard"))
+            try:
+                filters = self._journal.write(self._apply(self.filters(), changes), "filters")
+            except Exception as error:
+                if FilterFull.__name__ not in str(error):
+                    raise
+                filters = self._rebuilt(counts, shards)
+        else:
+            shards = 1 + n // KEYS_PER_SHARD
+            filters = self._rebuilt(counts, shards)
+        self._journal.finish(kind, batch, stored_counts, filters, shards)
+        return self
+
+    def _rebuilt(self, counts: DataFrame, shards: int) -> str:
+        """All filters built anew from the exact table."""
+        whole = counts.select("key_low", F.lit(True).alias("added"), _shard(shards).alias("shard"))
+        return self._journal.write(self._apply(self.spark.createDataFrame([], _FILTER), whole), "filters")
 
     def filters(self) -> DataFrame:
         """One cuckoo filter per shard that has had a shared key."""
-        if self._filters is None:
-            return self.spark.createDataFrame([], _FILTER)
-        return self.spark.read.schema(_FILTER).parquet(self._filters)
+        return self._journal.read(_FILTER, *[e.filters for e in self._journal.entries[-1:]])
 
     @staticmethod
     def _apply(filters: DataFrame, changes: DataFrame) -> DataFrame:
@@ -186,25 +187,35 @@ class LineLedger:
         return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(update, _FILTER)
 
     def _maybe_shared(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without most of the keys that are not shared."""
-        filters = self.filters()
-        size = filters.agg(F.sum(F.length("cells"))).first()[0] or 0
-        if size > BROADCAST_BYTES:
-            return rows
-        cells = self.spark.sparkContext.broadcast({r.shard: r.cells for r in filters.collect()})
-        shards = self.shards
+        """``rows`` without most of the keys that are not shared, one group of neighbouring shards after the other."""
+        groups, filled = [], BROADCAST_BYTES
+        for shard, size in self.filters().select("shard", F.length("cells")).orderBy("shard").collect():
+            if filled + size > BROADCAST_BYTES:
+                groups.append([])
+                filled = 0
+            groups[-1].append(shard)
+            filled += size
+        found = [self._probed(rows, group[0], group[-1]) for group in groups]
+        return reduce(DataFrame.union, found) if found else rows.limit(0)
+
+    def _probed(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        shards, here = self.shards, F.col("shard").between(first, last)
+        cells = self.spark.sparkContext.broadcast({r.shard: r.cells for r in self.filters().where(here).collect()})
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = {shard: CuckooFilter.from_bytes(data) for shard, data in cells.value.items()}
             for batch in batches:
-                shard, low = batch.column("key_high").to_numpy() % shards, batch.column("key_low").to_numpy()
+                high, low = (batch.column(name).to_numpy() for name in ("key_high", "key_low"))
+                shard = ((high >> 32) + (1 << 31)) * shards >> 32
                 hit = np.zeros(len(low), bool)
                 for k, held in loaded.items():
-                    here = np.flatnonzero(shard == k)
-                    hit[here] = held.contains(low[here])
+                    at = np.flatnonzero(shard == k)
+                    hit[at] = held.contains(low[at])
                 yield batch.filter(pa.array(hit))
 
-        return rows.mapInArrow(probe, rows.schema)
+        # Keys of these shards lie between two values, which lets the scan skip all others.
+        low, high = ((-(-(k << 32) // shards) << 32) - (1 << 63) for k in (first, last + 1))
+        return rows.where(F.col("key_high").between(low, high - 1)).mapInArrow(probe, rows.schema)
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """``documents`` without their repeated lines, plus ``n_lines`` and ``n_dropped``.
@@ -213,7 +224,7 @@ class LineLedger:
         names. A null text stays null and counts as one empty line.
         Documents without an id, or that the ledger doesn't hold, keep all lines.
         """
-        drop = (self._maybe_shared(self.references()).join(self._counts, ["key_high", "key_low"])
+        drop = (self._maybe_shared(self.references()).join(self.counts(), ["key_high", "key_low"])
                 .where("holder > first_holder")
                 .groupBy("holder").agg(F.collect_set(F.struct("key_high", "key_low")).alias("shared_lines")))
         row = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_lines", "n_dropped")])

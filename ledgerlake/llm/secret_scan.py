@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.journal import Journal
 from ledgerlake.llm.tables import read, stored
 from ledgerlake.session import run_folder
 
@@ -83,24 +84,26 @@ def scan(contents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 class ContentLedger:
-    """What has been scanned by which rules, and what was found, kept in ``folder``."""
+    """What has been scanned by which rules, and what was found, kept in ``folder``.
+
+    Another ledger on the same folder goes on where the last one ended.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, rules: Sequence[Rule] = RULES):
         self.spark, self.rules = spark, tuple(rules)
         self.folder = folder or run_folder(spark, "content-ledger")
-        self._findings: dict[str, tuple[str, ...]] = {}
-        self._scans: list[str] = []
+        self._journal = Journal(spark, self.folder, "findings string, scans string, rules array<string>")
 
-    def _scanned(self) -> DataFrame | None:
-        return self.spark.read.schema(_SCAN).parquet(*self._scans) if self._scans else None
+    def _scanned(self) -> DataFrame:
+        return self._journal.read(_SCAN, *[e.scans for e in self._journal.entries])
 
     def findings(self) -> DataFrame:
         """All findings of the rules in their present versions."""
         current = {r.key: r.kind for r in self.rules}
         parts = self.spark.createDataFrame([], _FINDING)
-        for path, keys in self._findings.items():
-            kinds = [current[k] for k in keys if k in current]
-            parts = parts.union(self.spark.read.schema(_FINDING).parquet(path).where(F.col("kind").isin(kinds)))
+        for entry in self._journal.entries:
+            kinds = [current[k] for k in entry.rules if k in current]
+            parts = parts.union(self._journal.read(_FINDING, entry.findings).where(F.col("kind").isin(kinds)))
         return parts
 
     def update(self, versions: DataFrame) -> DataFrame:
@@ -113,10 +116,10 @@ class ContentLedger:
         paths = stored(addressed.select("path", "content"), "content-paths")
         wanted = F.array(*[F.lit(r.key) for r in self.rules])
         contents = paths.groupBy("content").agg(F.min("path").alias("path"))
-        if (scanned := self._scanned()) is None:
+        if not self._journal.entries:
             due = contents.withColumn("due", wanted)
         else:
-            done = scanned.groupBy("content").agg(F.flatten(F.collect_set("rules")).alias("done"))
+            done = self._scanned().groupBy("content").agg(F.flatten(F.collect_set("rules")).alias("done"))
             due = (contents.join(done, "content", "left")
                    .withColumn("due", F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))))
                    .where(F.size("due") > 0).select("content", "path", "due"))
@@ -125,12 +128,9 @@ class ContentLedger:
         same = F.col("a.path").eqNullSafe(F.col("b.path")) & (F.col("a.content") == F.col("b.content"))
         texts = (addressed.alias("a").join(due.alias("b").hint("shuffle_hash"), same)
                  .select("a.content", "a.text", "b.due"))
-        found = f"{self.folder}/findings-{len(self._scans)}"
-        scan(texts, self.rules).write.parquet(found)
-        scans = f"{self.folder}/scans-{len(self._scans)}"
-        due.select("content", F.col("due").alias("rules")).write.parquet(scans)
-        self._findings[found] = tuple(r.key for r in self.rules)
-        self._scans.append(scans)
+        found = self._journal.write(scan(texts, self.rules), "findings")
+        scans = self._journal.write(due.select("content", F.col("due").alias("rules")), "scans")
+        self._journal.finish(found, scans, [r.key for r in self.rules])
         return paths
 
     def report(self, paths: DataFrame) -> DataFrame:
