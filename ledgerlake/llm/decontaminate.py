@@ -31,8 +31,9 @@ LEAST_CHARS = 40
 # Parts of this length start at every so many characters of an item, so any 49 characters of it hold a whole part.
 PART_CHARS = 40
 PART_STEP = 10
-# Items are sent to the executors in blocks of at most this size, one pass over the documents each.
-BLOCK_CHARS = 8_000_000
+# Items are sent to the executors in blocks of about this size, one pass over the documents each. The index
+# of a block takes some 20 bytes for each character.
+BLOCK_CHARS = 4_000_000
 _FILTER_BITS = 22
 # Texts are searched together up to about this many bytes.
 _CHUNK_BYTES = 1 << 20
@@ -137,7 +138,11 @@ def aligned(text: bytes, item: bytes, most: int) -> tuple[int, int, int] | None:
 
 
 class Items:
-    """A block of benchmark items and their parts, indexed by their substrings."""
+    """A block of benchmark items, indexed by their substrings.
+
+    Parts are numbered behind the whole items. They have no entries of their own
+    in the index: a substring of an item lies in those parts that cover its place.
+    """
 
     def __init__(self, items: list[tuple[int, str]], edit_percent: int, least_chars: int = LEAST_CHARS):
         plains = [(i, plain(np.frombuffer((text or "").encode(), np.uint8))[0]) for i, text in items]
@@ -146,19 +151,24 @@ class Items:
         self.short = ShortItems([(i, text.tobytes()) for i, text in plains if len(text) < least_chars])
         plains = [(i, text) for i, text in plains if len(text) >= least_chars]
         self.wholes = len(plains)
-        plains += [(i, text[k:k + PART_CHARS]) for i, text in plains if len(text) > PART_CHARS
-                   for k in (*range(0, len(text) - PART_CHARS, PART_STEP), len(text) - PART_CHARS)]
         self.ids, self.texts = [i for i, _ in plains], [text.tobytes() for _, text in plains]
-        self.lengths = np.array([len(t) for t in self.texts], np.int64)
+        lengths = np.array([len(t) for t in self.texts], np.int64)
+        # Parts begin at every PART_STEP characters, and the last one ends with the item.
+        last = lengths - PART_CHARS
+        self.steps = np.where(last > 0, -(-last // PART_STEP), 0)
+        self.first_part = self.wholes + np.cumsum(self.steps + (last > 0)) - self.steps - (last > 0)
+        self.parent = np.repeat(np.arange(self.wholes, dtype=np.int32), self.steps + (last > 0))
+        number = np.arange(self.wholes, self.wholes + len(self.parent)) - self.first_part[self.parent]
+        self.start = np.minimum(number * PART_STEP, last[self.parent]).astype(np.int32)
+        self.lengths = np.append(lengths, np.full(len(self.parent), PART_CHARS)).astype(np.int32)
         self.budget = self.lengths * edit_percent // 100
+        self.least = np.maximum(1, self.lengths - GRAM + 1 - self.budget * GRAM)
         grams = [gram_hashes(text) for _, text in plains]
         hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, int)])[order]
-        least = self.lengths - GRAM + 1 - self.budget * GRAM
-        self.least = np.maximum(1, least)
+        self.item = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])[order]
+        self.place = np.concatenate([np.arange(len(g), dtype=np.int32) for g in grams] or [np.zeros(0, np.int32)])[order]
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self._slot(self.hashes)] = True
 
@@ -167,13 +177,30 @@ class Items:
         return (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
     def shared(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position, item and diagonal of every substring that the text and an item share."""
+        """Position, item and diagonal of every substring that the text and an item or a part share."""
         at = np.flatnonzero(self.seen[self._slot(hashes)])
         first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
         times = last - first
         at = np.repeat(at, times)
         entry = np.repeat(first - np.concatenate([[0], np.cumsum(times)[:-1]]), times) + np.arange(len(at))
-        return at, self.item[entry], at - self.place[entry]
+        item, place = self.item[entry].astype(np.int64), self.place[entry].astype(np.int64)
+        found = [(at, item, at - place)]
+        inside = PART_CHARS - GRAM  # the last place in a part where a substring fits
+        for back in range(inside // PART_STEP + 1):
+            step = place // PART_STEP - back
+            fits = (step >= 0) & (step < self.steps[item]) & (place - step * PART_STEP <= inside)
+            found.append((at[fits], (self.first_part[item] + step)[fits], (at - place + step * PART_STEP)[fits]))
+        end = self.lengths[item] - PART_CHARS
+        fits = (end > 0) & (place >= end)
+        found.append((at[fits], (self.first_part[item] + self.steps[item])[fits], (at - place + end)[fits]))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def described(self, which: int) -> tuple[int, bytes]:
+        """The item's id and the text of a whole item or a part."""
+        if which < self.wholes:
+            return self.ids[which], self.texts[which]
+        item, start = self.parent[which - self.wholes], self.start[which - self.wholes]
+        return self.ids[item], self.texts[item][start:start + PART_CHARS]
 
     def regions(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Item, and lowest and highest diagonal, of bands that share enough substrings."""
@@ -213,13 +240,14 @@ class Items:
         for which, low, high in self.regions(gram_hashes(text)):
             most = int(self.budget[which])
             start = max(0, low - most)
-            region = text[start:high + int(self.lengths[which]) + most].tobytes()
-            exact = region.find(self.texts[which])
-            hit = (0, exact, exact + len(self.texts[which])) if exact >= 0 else aligned(region, self.texts[which], most)
+            item, wanted = self.described(which)
+            region = text[start:high + len(wanted) + most].tobytes()
+            exact = region.find(wanted)
+            hit = (0, exact, exact + len(wanted)) if exact >= 0 else aligned(region, wanted, most)
             if hit and which < self.wholes:
-                found[self.ids[which], start + hit[1], start + hit[2]] = hit[0]
+                found[item, start + hit[1], start + hit[2]] = hit[0]
             elif hit:
-                parts.append((self.ids[which], start + hit[1], start + hit[2], hit[0]))
+                parts.append((item, start + hit[1], start + hit[2], hit[0]))
         wholes: dict[int, list[tuple[int, int]]] = {}
         for item, start, end in found:
             wholes.setdefault(item, []).append((start, end))
