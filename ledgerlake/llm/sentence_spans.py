@@ -6,7 +6,7 @@ still shares whole pieces with its source. Pieces of many words are cut further,
 at places that depend only on the words around them, so a passage inside one is
 cut alike wherever it stands. In scripts without spaces, every two letters count
 as a word. From every piece, the shortest run
-of at least two pieces and ten words is hashed. Where a run occurs more than
+of at least two pieces and thirty words is hashed. Where a run occurs more than
 once, all its occurrences but the first lose their sentences. The first one is
 that in the document with the smallest id, and there the earliest.
 """
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import read, stored
 
 LEAST_PIECES = 2
-LEAST_WORDS = 10
+# Shorter runs are often common phrases. A repeated passage of fifty words nearly always holds a whole run of this length.
+LEAST_WORDS = 30
 # Pieces of more words are cut, before the word with the least hash of every so many in a row.
 LONG_PIECE = 20
 _WINDOW = 10
@@ -68,10 +69,10 @@ def pieces(text: bytes) -> tuple[list[int], list[list[bytes]]]:
     return sorted(edges + cuts) if cuts else edges, words
 
 
-def runs(words: list[list[bytes]]) -> Iterator[tuple[int, int, bytes]]:
+def runs(words: list[list[bytes]], least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
     """First piece, end and digest of the shortest long enough run from each piece."""
     lengths = np.cumsum([0, *map(len, words)])
-    ends = np.maximum(np.searchsorted(lengths, lengths[:-1] + LEAST_WORDS), np.arange(len(words)) + LEAST_PIECES)
+    ends = np.maximum(np.searchsorted(lengths, lengths[:-1] + least_words), np.arange(len(words)) + LEAST_PIECES)
     joined = [b" ".join(w) for w in words]
     for start, end in enumerate(ends.tolist()):
         if end > len(words):
@@ -79,59 +80,63 @@ def runs(words: list[list[bytes]]) -> Iterator[tuple[int, int, bytes]]:
         yield start, end, hashlib.blake2b(b" ".join(joined[start:end]), digest_size=16).digest()
 
 
-def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _references(least_words: int):
     """The distinct runs of each document."""
-    for batch in batches:
-        digests, holders = [], []
-        for holder, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if holder is not None and text.is_valid:
-                own = {digest for _, _, digest in runs(pieces(text.as_py().encode())[1])}
-                digests.extend(own)
-                holders.extend([holder] * len(own))
-        pairs = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(holders, pa.int64())],
-                                         names=[*_KEYS, "holder"])
-
-
-def without_repeats(text: bytes, elsewhere: set[bytes]) -> tuple[bytes, int, int]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, holders = [], []
+            for holder, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if holder is not None and text.is_valid:
+                    own = {digest for _, _, digest in runs(pieces(text.as_py().encode())[1], least_words)}
+                    digests.extend(own)
+                    holders.extend([holder] * len(own))
+            pairs = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(holders, pa.int64())],
+                                             names=[*_KEYS, "holder"])
+    return extract
+
+
+def without_repeats(text: bytes, elsewhere: set[bytes], least_words: int = LEAST_WORDS) -> tuple[bytes, int, int]:
     """``text`` without runs that are ``elsewhere`` or earlier in it; how many pieces it had and lost."""
     edges, words = pieces(text)
     drop, seen = np.zeros(len(words), bool), set(elsewhere)
-    for start, end, digest in runs(words):
+    for start, end, digest in runs(words, least_words):
         if digest in seen:
             drop[start:end] = True
         seen.add(digest)
     return b"".join(text[edges[k]:edges[k + 1]] for k in np.flatnonzero(~drop)), len(words), int(drop.sum())
 
 
-def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, before, dropped = [], [], []
-        for text, repeated in zip(batch.column("text"), batch.column("repeated")):
-            elsewhere = {np.array([r["run_high"], r["run_low"]], np.int64).tobytes() for r in repeated.as_py() or ()}
-            kept, n, lost = without_repeats((text.as_py() or "").encode(), elsewhere)
-            texts.append(kept.decode() if text.is_valid else None)
-            before.append(n)
-            dropped.append(lost)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(before, pa.int64()), pa.array(dropped, pa.int64()), pa.array(texts, pa.string())],
-            names=["doc_id", "n_pieces", "n_removed", "text"])
+def _rewrite(least_words: int):
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, before, dropped = [], [], []
+            for text, repeated in zip(batch.column("text"), batch.column("repeated")):
+                elsewhere = {np.array([r["run_high"], r["run_low"]], np.int64).tobytes() for r in repeated.as_py() or ()}
+                kept, n, lost = without_repeats((text.as_py() or "").encode(), elsewhere, least_words)
+                texts.append(kept.decode() if text.is_valid else None)
+                before.append(n)
+                dropped.append(lost)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(before, pa.int64()), pa.array(dropped, pa.int64()), pa.array(texts, pa.string())],
+                names=["doc_id", "n_pieces", "n_removed", "text"])
+    return rewrite
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``n_removed`` and the remaining ``text``, one row per row of ``documents``.
 
-    A null text stays null. Rows without an id lose only what they repeat
+    Repeated runs have at least ``least_words``. A null text stays null. Rows without an id lose only what they repeat
     themselves. Rows that share an id count as one document.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    held = texts.mapInArrow(_references, "run_high long, run_low long, holder long")
+    held = stored(texts.mapInArrow(_references(least_words), "run_high long, run_low long, holder long"), "passage-runs")
     shared = stored(held.groupBy(*_KEYS).agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
                     .where("first < last").drop("last"), "repeated-runs")
     lost = (held.join(shared.hint("shuffle_hash"), _KEYS).where("holder > first")
             .groupBy("holder").agg(F.collect_set(F.struct(*_KEYS)).alias("repeated")))
     joined = texts.join(lost.hint("shuffle_hash").withColumnRenamed("holder", "doc_id"), "doc_id", "left")
-    return joined.mapInArrow(_rewrite, "doc_id long, n_pieces long, n_removed long, text string")
+    return joined.mapInArrow(_rewrite(least_words), "doc_id long, n_pieces long, n_removed long, text string")
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding documents, passages and byte strings that repeat, each against a comparison of everything with everything."""
 
 import hashlib
+import pickle
 import random
 from collections import Counter, defaultdict
 
@@ -100,13 +101,45 @@ def test_the_first_document_keeps_a_repeated_passage(spark, make_documents):
     passage = "The quick fox jumps over it. Then the lazy dog sleeps on, all day long! Nobody minds."
     texts = {4: f"One own sentence here. {passage} And an own end.", 2: f"Some words before {passage}", 9: passage.upper(),
              1: "Short. Short. Short.", 5: None, 6: ""}
-    got = by_id(sentence_spans.remove_repeats(make_documents(texts)), "text", "n_removed")
+    got = by_id(sentence_spans.remove_repeats(make_documents(texts), least_words=10), "text", "n_removed")
     assert got[2] == (texts[2], 0) and got[1] == (texts[1], 0) and got[5] == (None, 0) and got[6] == ("", 0)
     assert got[4][0] == "One own sentence here. The quick fox jumps over it. And an own end."
     assert got[9][0] == ""
     assert sentence_spans.remove_repeats(make_documents(texts).limit(0)).count() == 0
 
 
+def test_sample_documents_lose_long_passages_and_no_common_phrases(spark, sf_small, sample_texts):
+    """Every fifty words in a row that an earlier document has, or the same one earlier, count as a repeated passage."""
+    seen, repeated = set(), {}
+    for i, text in sorted(sample_texts.items()):
+        words = split(text)
+        repeated[i] = set()
+        for k in range(len(words) - 49):
+            window = tuple(words[k:k + 50])
+            repeated[i] |= set(range(k, k + 50)) if window in seen else set()
+            seen.add(window)
+    got = by_id(sentence_spans.repeated_passage_removal(spark, sf_small), "text", "n_removed")
+    clean = [i for i in sample_texts if not repeated[i]]
+    assert sum(got[i] == (sample_texts[i], 0) for i in clean) >= 0.95 * len(clean)
+    lost = {i: len(split(sample_texts[i])) - len(split(got[i][0])) for i in sample_texts if repeated[i]}
+    assert len(lost) > 5 and sum(lost[i] >= 0.5 * len(repeated[i]) for i in lost) >= 0.9 * len(lost)
+
+
+def test_passages_of_odd_rows(make_documents):
+    text = "one two three four five six seven eight nine ten. " * 4
+    docs = make_documents([(None, text), (3, text), (3, text), (4, "x" * 10**6), (5, "word " * 200_000)]).withColumn("holder", F.lit("x")).withColumn("n_pieces", F.lit(None))
+    rows = sentence_spans.remove_repeats(docs).collect()
+    assert len(rows) == 5 and len({r for r in rows if r.doc_id == 3}) == 1
+    assert {r.doc_id: r.text for r in rows}[4] == "x" * 10**6
+
+
+def test_a_large_benchmark_has_a_small_index():
+    rng = random.Random(4)
+    # Made-up items of random letters, a million characters in all.
+    items = decontaminate.Items([(i, "".join(rng.choices("abcdefgh ", k=500))) for i in range(2000)], 5)
+    assert len(pickle.dumps(items)) < 25 * 10**6
+
+
 @pytest.mark.parametrize("space", [" ", ""])
 def test_passages_without_punctuation_or_spaces_are_found(make_documents, space):
     rng = random.Random(3)
