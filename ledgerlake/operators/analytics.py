@@ -5,14 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_literal, month_start
 from ledgerlake.functions.money import as_sum, exact_sum
 from ledgerlake.functions.ranking import exclusive_prefix_sum
 from ledgerlake.operators.intermediate import STAGING_CTES
-from ledgerlake.operators.skew import salted_join
 from ledgerlake.session import checkpoint_root
 from ledgerlake.settings import PAYMENT_METHODS, RETURN_STATUSES
 
@@ -85,8 +84,7 @@ def customer_rfm_scores(dim_customers: DataFrame, as_of: dt.date | str = dt.date
     score = 1 + floor(5 * s / n), s being the number of customers with a
     strictly smaller value (strictly larger recency). All three metrics are
     ranked in one distributed prefix sum over distinct (metric, value) pairs,
-    not a global window; the per-value counts are joined back with hot values
-    salted.
+    not a global window. The lowest value of each score then scores the customers.
     """
     base = distinct_customers(dim_customers).where(F.col("most_recent_order").isNotNull()).select(
         "customer_id",
@@ -94,28 +92,28 @@ def customer_rfm_scores(dim_customers: DataFrame, as_of: dt.date | str = dt.date
         F.col("number_of_orders").alias("frequency"),
         F.coalesce(F.col("customer_lifetime_value"), as_sum(F.lit(0))).alias("monetary"),
     )
-    # One row per customer, read several times below: materialize it once.
+    # One row per customer, read twice below: materialize it once.
     checkpoint_root(base.sparkSession)
     base = base.checkpoint(eager=True)
-    # One row per (customer, metric); recency is negated so "smaller" means "more recent days away".
-    metrics = base.select("customer_id", F.explode(F.array(
-        F.struct(F.lit("r").alias("metric"), (-F.col("recency_days")).cast("decimal(38,2)").alias("value")),
-        F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("decimal(38,2)").alias("value")),
-        F.struct(F.lit("m").alias("metric"), F.col("monetary").cast("decimal(38,2)").alias("value")),
-    )).alias("_m")).select("customer_id", "_m.metric", "_m.value")
-    counts = metrics.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_n"))
+    # Recency is negated so that a greater value is a better one in all three.
+    values = {"r": -F.col("recency_days"), "f": F.col("frequency"), "m": F.col("monetary")}
+    counts = base.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), v.cast("decimal(38,2)").alias("value")) for m, v in values.items()])).alias("_m")).select(
+        "_m.*").groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_n"))
     ranked = exclusive_prefix_sum(counts, F.struct("metric", "value"), "_n", "_before", "_all")
     starts = ranked.groupBy("metric").agg(F.min("_before").alias("_start"), F.sum("_n").alias("_total"))
-    below = ranked.join(starts, on="metric").select(
-        "metric", "value", (F.col("_before") - F.col("_start")).alias("_below"), "_total")
-    per_customer = salted_join(metrics.withColumn("_key", F.concat_ws("|", "metric", F.col("value").cast("string"))),
-                               below.withColumn("_key", F.concat_ws("|", "metric", F.col("value").cast("string")))
-                               .drop("metric", "value"), "_key", "inner")
-    score = (F.floor(F.lit(5) * F.col("_below") / F.col("_total")) + 1).cast("int")
-    scores = per_customer.groupBy("customer_id").agg(
-        *[F.max(F.when(F.col("metric") == m, score)).alias(f"{m}_score") for m in ("r", "f", "m")])
-    return base.join(scores, on="customer_id").select(
-        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    score = (F.floor(F.lit(5) * (F.col("_before") - F.col("_start")) / F.col("_total")) + 1).cast("int")
+    lowest = ranked.join(F.broadcast(starts), "metric").groupBy("metric", score.alias("score")).agg(F.min("value").alias("value"))
+    # At most five rows for each metric. A value has the highest score whose lowest value it reaches.
+    steps = sorted(lowest.collect(), key=lambda r: r["score"], reverse=True)
+
+    def scored(metric: str, value: Column) -> Column:
+        reached = F.lit(None).cast("int")
+        for step in reversed([s for s in steps if s["metric"] == metric]):
+            reached = F.when(value >= F.lit(step["value"]), F.lit(step["score"])).otherwise(reached)
+        return reached.alias(f"{metric}_score")
+
+    return base.select("customer_id", "recency_days", "frequency", "monetary", *[scored(m, v) for m, v in values.items()])
 
 
 def top_customers_by_ltv(dim_customers: DataFrame, k: int = 100) -> DataFrame:

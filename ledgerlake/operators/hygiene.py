@@ -71,12 +71,14 @@ def accepted(split: DataFrame) -> DataFrame:
 def raw_duplicate_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Ids occurring in several rows of a raw table, exact repeats told from conflicts.
 
-    Rows are first grouped by all their columns (nulls compare equal there),
-    then by id: n_rows sums the copies and n_versions counts distinct rows.
+    Ids are counted first, so only rows of repeated ids are compared. These are
+    grouped by all their columns (nulls compare equal there), then by id: n_rows
+    sums the copies and n_versions counts distinct rows.
     """
     frames = []
     for name, df in raw.items():
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        repeated = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("id").alias("_id"))
+        versions = df.join(repeated, df["id"].eqNullSafe(repeated["_id"]), "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         per_id = versions.groupBy("id").agg(
             F.sum("_copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
         )

@@ -2,8 +2,8 @@
 
 These are the runnable units of the library. Each loads what it reads from
 ``source_dir`` (``<table>.parquet`` files), applies the operators and returns
-the result as a DataFrame without triggering an action, unless the job's
-purpose is to store tables, in which case it stores them and returns what it
+the result as a DataFrame. Building it may run small jobs, such as looking for
+hot keys. A job whose purpose is to store tables stores them and returns what it
 reads back.
 """
 
@@ -120,6 +120,7 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stored_split(spark: SparkSession, split: DataFrame, name: str) -> DataFrame:
     """Store the accepted rows as ``name`` and the rejected ones beside them; returns the stored quarantine."""
     lake = Lake.fresh(spark, "quarantine")
+    split = lake.store(split, f"{name}_checked")
     lake.store(hygiene.accepted(split), name)
     return lake.store(hygiene.rejected(split), f"{name}_quarantine")
 

@@ -212,13 +212,3 @@ def layer_counts_sql(layers: Sequence[str] = LAYERS) -> str:
 
 
 LAKEHOUSE_REFRESH_SQL = layer_counts_sql(LAYERS)
-
-
-def quality_refresh_sql(as_of: str) -> str:
-    """DuckDB statement of both quality tables' verdicts with a fixed stamp."""
-    from ledgerlake.operators.quality import row_count_check_sql, status_distribution_sql
-    rc = row_count_check_sql(as_of)
-    sd = status_distribution_sql(as_of)
-    return (f"SELECT 'row_count_check' AS table_name, CAST(NULL AS VARCHAR) AS status, validation_status AS verdict, "
-            f"insert_date FROM ({rc})\nUNION ALL\n"
-            f"SELECT 'status_distribution', status, distribution_status, insert_date FROM ({sd})")

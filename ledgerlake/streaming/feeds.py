@@ -27,8 +27,7 @@ ORDER_EVENT_SCHEMA = T.StructType([
     T.StructField("ingest_time", T.TimestampType()),
 ])
 
-BRONZE_SCHEMA = T.StructType([*ORDER_EVENT_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
-                              T.StructField("ingest_date", T.DateType())])
+BRONZE_SCHEMA = T.StructType([*ORDER_EVENT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 # How late an event may arrive after it happened and still be counted.
 LATE_EVENT_DELAY = "11 days"
@@ -60,23 +59,23 @@ def accepted_stream(events: DataFrame, watermark_column: str, delay: str) -> Dat
 
 
 def _append_new_events(table_path: str):
-    """Write a micro-batch's valid events that the table doesn't hold yet, by the day they came in.
+    """Write a micro-batch's valid events that the table doesn't hold yet, in the order in which they came in.
 
     Redelivered copies are identical in every column, so a copy's original
-    lies under the same day. Only those days are read. A batch that runs
+    came in at the same time. Files are sorted by that time, and a scan for the
+    batch's time span skips all others by their statistics. A batch that runs
     again after a stop ignores and overwrites its own earlier output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.where(event_is_valid()).dropDuplicates(["event_id"]).select(
-            *ORDER_EVENT_COLUMNS, F.to_date("ingest_time").alias("ingest_date"))
+        events = batch.where(event_is_valid()).dropDuplicates(["event_id"]).select(*ORDER_EVENT_COLUMNS)
         if batch_id:
+            first, last = events.agg(F.unix_micros(F.min("ingest_time")), F.unix_micros(F.max("ingest_time"))).first()
             stored = spark.read.schema(BRONZE_SCHEMA).parquet(table_path).where(F.col("batch_id") < batch_id)
-            days = [r[0] for r in events.select("ingest_date").distinct().collect()]
-            same_days = F.col("ingest_date").isin(days) | F.col("ingest_date").isNull()
-            events = events.join(stored.where(same_days).select("event_id"), "event_id", "left_anti")
-        (events.select(*ORDER_EVENT_COLUMNS, "ingest_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("ingest_date").parquet(f"{table_path}/batch_id={batch_id}"))
+            same_time = F.col("ingest_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))) | F.col("ingest_time").isNull()
+            events = events.join(stored.where(same_time).select("event_id"), "event_id", "left_anti")
+        (events.repartitionByRange("ingest_time", "event_id").sortWithinPartitions("ingest_time")
+         .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
     return write
 
 
