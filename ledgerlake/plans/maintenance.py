@@ -31,7 +31,7 @@ def file_groups(lake: Lake, name: str) -> DataFrame:
     """
     location = lake.description(lake.current_version(name))["Location"]
     files = (lake.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
-             .load(location).select(_place(F.col("path")).alias("place"), "length"))
+             .load(location).select(_place(F.col("_metadata.file_path")).alias("place"), "length"))
     sizes = F.sort_array(F.collect_list("length"))
     return files.groupBy("place").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.slice(sizes, 1, 2).alias("_least")).select(
         "place", "files", "bytes", F.when(F.size("_least") == 2, F.col("_least")[0] + F.col("_least")[1]).alias("two_smallest"))
@@ -62,14 +62,18 @@ def pack(lake: Lake, name: str, target_size: int = TARGET_SIZE) -> None:
 
     Merged files may turn out smaller than their parts, hence the repetition; each one leaves fewer files.
     """
-    while not (groups := file_groups(lake, name)).where(F.col("two_smallest") < target_size).isEmpty():
+    while True:
+        groups = file_groups(lake, name).collect()  # one row per partition and bucket
+        if all(g.two_smallest is None or g.two_smallest >= target_size for g in groups):
+            return
         version = lake.current_version(name)
-        # One row per partition and bucket.
-        tasks = _tasks([(r.place, r.files, r.bytes) for r in groups.collect()], target_size, lake.spark.sparkContext.defaultParallelism)
+        tasks = _tasks([(g.place, g.files, g.bytes) for g in groups], target_size, lake.spark.sparkContext.defaultParallelism)
         places = lake.spark.createDataFrame(tasks, "_place string, _task int, _parts int")
         columns = lake.table(name).columns
-        rows = lake.table(version).select(*columns, _place(F.col("_metadata.file_path")).alias("_place")).join(F.broadcast(places), "_place")
-        task = F.col("_task") + F.pmod(F.xxhash64(*columns), F.col("_parts")).cast("int")
+        rows = lake.table(version).select(*columns, _place(F.col("_metadata.file_path")).alias("_place")).join(
+            F.broadcast(places), "_place", "left")  # files that came in since the listing are kept as well
+        part = F.pmod(F.xxhash64(*columns), F.coalesce("_parts", F.lit(1))).cast("int")
+        task = F.coalesce("_task", F.lit(0)) + part
         rows = rows.repartitionById(max(first + parts for _, first, parts in tasks), task).select(*columns)
         packed = lake.write_version(rows, name, lake.layout(name), lake.description(version)["Provider"], as_distributed=True)
         lake.serve(name, packed)
