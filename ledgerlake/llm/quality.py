@@ -190,3 +190,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return assess(read(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "quality")
+
+
+def verdicts_with_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every document that is labelled poor (0) or good (1), beside that label. No verdict uses a label."""
+    labels = read(spark, folder, "labels").where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    verdicts = assess(read(spark, folder, "documents")).select("doc_id", F.col("kept").cast("int").alias("verdict"))
+    return labels.join(verdicts, "doc_id").select("doc_id", "quality", "verdict")
+
+
+def accuracy(verdicts: DataFrame) -> DataFrame:
+    """The share of right verdicts for each label, and over all rows under a null label."""
+    right = F.avg((F.col("verdict") == F.col("quality")).cast("int"))
+    return verdicts.rollup("quality").agg(F.count(F.lit(1)).alias("documents"), right.alias("accuracy"))
