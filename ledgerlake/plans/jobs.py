@@ -396,6 +396,16 @@ def customer_snapshot_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
                                         read_table(spark, source_dir, "customer_updates"))
 
 
+def customer_snapshot_scd2_incremental(spark: SparkSession, source_dir: str, batch_start: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Add the profile changes from ``batch_start`` (UTC) on to the stored history of all earlier ones; shows what that did."""
+    apply_job_settings(spark)
+    updates, lake = read_table(spark, source_dir, "customer_updates"), Lake.fresh(spark, "history")
+    in_batch = F.col("changed_at") >= F.lit(batch_start).cast("timestamp")
+    # Extending the history replaces the stored table, so its state before the batch is kept under another name.
+    before = lake.store(merge.extend_profile_history(lake, updates.where(~in_batch)), "customer_history_before")
+    return merge.history_actions(before, merge.extend_profile_history(lake, updates.where(in_batch)))
+
+
 def order_state_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store staged orders, merge the order change feed into them, read the table back."""
     m = models(spark, source_dir)

@@ -155,6 +155,14 @@ def extend_profile_history(lake: Lake, updates: DataFrame) -> DataFrame:
     return history
 
 
+def history_actions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``after`` with the ``action`` of a batch on each version: added, closed (it was current before), or unchanged."""
+    known = before.select("change_id", F.col("is_current").alias("_was_current"))
+    action = (F.when(F.col("_was_current").isNull(), F.lit("added"))
+              .when(F.col("_was_current") & ~F.col("is_current"), F.lit("closed")).otherwise(F.lit("unchanged")))
+    return after.join(known, "change_id", "left").withColumn("action", action).drop("_was_current")
+
+
 # DuckDB statements over the raw tables and feeds stating what the merges produce.
 def _sql():
     from ledgerlake.operators.changes import ACCEPTED_EVENTS_CTE

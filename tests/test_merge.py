@@ -124,3 +124,17 @@ def test_history_in_batches_equals_full_build(spark, sf_small):
     merge.extend_profile_history(lake, late.unionByName(late))
     merge.extend_profile_history(lake, updates)
     assert rows(lake.table("customer_history")) == rows(customer_snapshot_scd2(updates))
+
+
+def test_a_batch_adds_closes_and_leaves_versions(spark):
+    # Made-up profile changes: the batch repeats customer 2's profile, changes customer 1's and brings customer 3.
+    t = dt.datetime(2024, 1, 1)
+    early = [(1, 1, "Ann", "Li", None, "upsert", t), (2, 2, "Bo", "Ek", None, "upsert", t), (3, 1, "Ann", "Lee", None, "upsert", t + dt.timedelta(hours=1))]
+    batch = [(4, 2, "Bo", "Ek", None, "upsert", t + dt.timedelta(days=1)), (5, 1, None, None, None, "delete", t + dt.timedelta(days=1)),
+             (6, 3, "Cy", "Oh", None, "upsert", t + dt.timedelta(days=2))]
+    lake = Lake.fresh(spark, "actions")
+    before = lake.store(merge.extend_profile_history(lake, spark.createDataFrame(early, PROFILES)), "before")
+    for _ in range(2):
+        after = merge.extend_profile_history(lake, spark.createDataFrame(batch, PROFILES))
+        assert rows(merge.history_actions(before, after), "change_id", "action") == [
+            (1, "unchanged"), (2, "unchanged"), (3, "closed"), (5, "added"), (6, "added")]
