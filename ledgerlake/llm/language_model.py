@@ -27,8 +27,8 @@ from ledgerlake.llm.words import mix, small_batches, word_hashes
 
 # Words in the longest counted sequence, the next word included.
 ORDER = 2
-# The weight of the shorter state, in words seen.
-STRENGTH = 50.0
+# The weight of the shorter state, in words seen. Held-out texts were most probable near this value.
+STRENGTH = 200.0
 END = np.uint64(1)
 START = np.uint64(2)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
