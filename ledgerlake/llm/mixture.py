@@ -82,12 +82,14 @@ def select(documents: DataFrame, weights: Mapping[tuple[str, ...], float] = WEIG
            epochs: int = EPOCHS, seed: int = SEED, domain: Column | None = None) -> DataFrame:
     """The chosen documents: id, leaf, words, and in how many passes each is taken (``copies``).
 
-    ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; the budget
+    ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``, and may have a ``domain``; the budget
     is ``share`` of all their words. A missing language or source is the leaf
     "unknown". Documents without words are never chosen. A leaf's last pass
     ends where its sum is closest to the quota.
     """
-    sized = stored(_measured(documents, text_domain() if domain is None else domain), "document-sizes")
+    if domain is None:
+        domain = F.col("domain") if "domain" in documents.columns else text_domain()
+    sized = stored(_measured(documents, domain), "document-sizes")
     leaf = list(LEVELS)
     leaves = sized.groupBy(*leaf).agg(F.sum("n_tokens").alias("n_tokens"), F.count(F.lit(1)).alias("n_docs"))
     total = leaves.agg(F.sum("n_tokens")).first()[0] or 0

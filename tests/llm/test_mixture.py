@@ -62,3 +62,10 @@ def test_missing_values_repeated_ids_and_empty_tables(spark, make_documents):
     rows = mixture.select(docs.withColumn("slice", F.lit("x")), share=1.0, epochs=1).collect()
     assert {(r.doc_id, r.lang, r.n_tokens, r.copies) for r in rows} == {(1, "unknown", 4, 1), (None, "unknown", 2, 1)}
     assert mixture.select(docs.limit(0)).count() == 0
+
+
+def test_documents_that_name_their_domain_are_mixed_by_it(make_documents):
+    docs = make_documents({i: "some words here" for i in range(40)}).withColumn("domain", F.when(F.col("doc_id") < 20, "web").when(F.col("doc_id") < 35, "books"))
+    chosen = mixture.select(docs, weights={("web",): 1.0, ("books",): 3.0, ("unknown",): 0.0001}, share=0.5)
+    taken = {r.domain: r.n for r in chosen.groupBy("domain").agg(F.sum("copies").alias("n")).collect()}
+    assert taken["books"] == 3 * taken["web"]
