@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_literal
 from ledgerlake.operators.analytics import distinct_customers
+from ledgerlake.session import checkpoint_root
 from ledgerlake.settings import PAYMENT_METHODS, RETURN_STATUSES
 
 OPEN_STATUSES = ("placed", "shipped")
@@ -90,7 +91,9 @@ def customer_segments(dim_customers: DataFrame, k: int = 5, as_of: dt.date | str
                       seed: int = 11) -> DataFrame:
     """Cluster customers with orders into ``k`` segments by recency, frequency and value.
 
-    Features are log-scaled and standardized; k-means runs distributed.
+    Features are log-scaled and standardized; k-means runs distributed. It
+    reads its input several times, twice at once within a task, which sorted
+    joins do not stand. So the features are computed once and stored.
     """
     base = distinct_customers(dim_customers).where(F.col("most_recent_order").isNotNull()).select(
         "customer_id",
@@ -104,6 +107,8 @@ def customer_segments(dim_customers: DataFrame, k: int = 5, as_of: dt.date | str
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_m"),
     )
+    checkpoint_root(dim_customers.sparkSession)
+    feats = feats.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),

@@ -35,6 +35,18 @@ def test_segments_cover_each_customer_once(marts):
     assert len(ids) == with_orders.count()
 
 
+def test_segments_do_not_depend_on_how_tables_are_joined(spark, data_root):
+    """Large tables are joined by sorting, which allows no two readers of one join within a task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dim = build_models(RawTables.load(spark, f"{data_root}/sf0.01"))["dim_customers"]
+        with_orders = dim.where("most_recent_order IS NOT NULL").select("customer_id").distinct()
+        assert learning.customer_segments(dim).count() == with_orders.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 FACT = ("order_id bigint, customer_id bigint, order_date date, status string, credit_card_amount decimal(28,2), "
         "coupon_amount decimal(28,2), bank_transfer_amount decimal(28,2), gift_card_amount decimal(28,2), amount decimal(28,2)")
 
