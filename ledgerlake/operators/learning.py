@@ -69,8 +69,10 @@ def return_risk_model(fct_orders: DataFrame, seed: int = 7):
     """Train a logistic regression on closed orders (returned or return pending = 1).
 
     Returns (fitted pipeline, held-out test rows with predictions, scored open orders).
+    Training and scoring read the features several times, so they are computed once and stored.
     """
-    feats = order_features(fct_orders)
+    checkpoint_root(fct_orders.sparkSession)
+    feats = order_features(fct_orders).where(F.col("status").isin([*CLOSED_STATUSES, *OPEN_STATUSES])).checkpoint()
     labelled = feats.where(F.col("status").isin(list(CLOSED_STATUSES))).withColumn(
         "label", F.col("status").isin(list(RETURN_STATUSES)).cast("double"))
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)

@@ -27,6 +27,13 @@ def test_return_risk_scores_open_orders(marts):
     assert all(0.0 <= r.return_probability <= 1.0 for r in probs)
 
 
+def test_return_risk_scores_from_stored_features(marts):
+    """Training reads the features many times, and scoring once more; none of them joins the tables again."""
+    _, held_out, scored = learning.return_risk_model(marts["fct_orders"])
+    for out in (held_out, scored):
+        assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_segments_cover_each_customer_once(marts):
     seg = learning.customer_segments(marts["dim_customers"], k=5).collect()
     ids = [r.customer_id for r in seg]
