@@ -7,7 +7,7 @@ import pytest
 from ledgerlake.session import apply_job_settings
 
 
-@pytest.mark.parametrize("key", ["spark.sql.adaptive.advisoryPartitionSizeInBytes"])
+@pytest.mark.parametrize("key", ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"])
 def test_tasks_are_small_unless_the_session_says_otherwise(spark, key):
     session = spark.newSession()
     apply_job_settings(session)
