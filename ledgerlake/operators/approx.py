@@ -82,7 +82,8 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float = 0.01, see
         (F.lit(fraction) + F.lit(6.0) * sd + F.lit(10.0) / F.col("_n")).alias("_cut"),
     )
     keyed = rows.withColumn("_u", _unit_hash(seed, cols)).withColumn("_tie", F.monotonically_increasing_id())
-    within_reach = keyed.join(cuts, keyed[stratum].eqNullSafe(cuts["_stratum"])).drop("_stratum")
+    # One row per stratum. Joined by shuffling, all rows of a stratum would meet in one task.
+    within_reach = keyed.join(F.broadcast(cuts), keyed[stratum].eqNullSafe(cuts["_stratum"])).drop("_stratum")
     width = 1
     while True:
         candidates = within_reach.where(F.col("_u") < F.col("_cut") * width)
@@ -98,7 +99,7 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float = 0.01, see
         "_one", "_pos", "_all",
     )
     starts = ranked.groupBy(F.col(stratum).alias("_stratum")).agg(F.min("_pos").alias("_start"))
-    within = ranked.join(starts, ranked[stratum].eqNullSafe(starts["_stratum"]))
+    within = ranked.join(F.broadcast(starts), ranked[stratum].eqNullSafe(starts["_stratum"]))
     return within.where(F.col("_pos") - F.col("_start") < F.col("_take")).select(*cols)
 
 

@@ -98,3 +98,12 @@ def test_stratified_sample_of_equal_rows_is_never_short(spark):
     for seed in range(3):
         got = Counter(r.payment_method for r in approx.stratified_sample(pays, "payment_method", 0.1, seed).collect())
         assert got == {"a": 40, "b": 5}
+
+
+def test_rows_of_a_stratum_are_not_brought_together(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(1000).selectExpr("id", "if(id < 900, 'a', 'b') AS kind")  # made-up rows
+    sample = approx.stratified_sample(rows, "kind", 0.1)
+    assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.kind for r in sample.collect()) == ["a"] * 90 + ["b"] * 10
