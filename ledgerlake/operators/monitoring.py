@@ -73,19 +73,20 @@ def order_fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Orders whose rows differ between two states of the order fact, and what differs."""
     columns = [c for c in before.columns if c != "order_id"]
 
-    def summed(fact: DataFrame, side: str) -> DataFrame:
-        values = [F.array_sort(F.collect_set(F.struct(F.col(c).isNull().alias("none"), F.col(c).alias("value")))).alias(c) for c in columns]
-        rows = F.array_sort(F.collect_list(F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in columns])))
-        return fact.groupBy("order_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(38,2)").alias("total"), rows.alias("contents"),
-            F.struct(*values).alias("values")).alias(side)
-
-    both = summed(before, "b").join(summed(after, "a"), F.col("b.order_id").eqNullSafe(F.col("a.order_id")), "full")
+    # What is gathered of an order is longer than its rows. So the rows of both states are shuffled, once, and nothing after that.
+    states = before.withColumn("_side", F.lit("b")).unionByName(after.withColumn("_side", F.lit("a"))).repartition("order_id")
+    values = [F.array_sort(F.collect_set(F.struct(F.col(c).isNull().alias("none"), F.col(c).alias("value")))).alias(c) for c in columns]
+    contents = F.array_sort(F.collect_list(F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in columns])))
+    sides = states.groupBy("order_id", "_side").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(38,2)").alias("total"), contents.alias("contents"),
+        F.struct(*values).alias("values"))
+    summed = F.struct("rows", "total", "contents", "values")
+    both = sides.groupBy("order_id").agg(*[F.first(F.when(F.col("_side") == side, summed), ignorenulls=True).alias(side) for side in "ba"])
     differ = F.array_compact(F.array(*[F.when(F.col(f"b.values.{c}") != F.col(f"a.values.{c}"), c) for c in columns]))
     change = F.when(F.col("b.rows").isNull(), "added").when(F.col("a.rows").isNull(), "removed").otherwise("changed")
     zero = F.lit(0).cast("decimal(38,2)")
     return both.where(~F.col("b.contents").eqNullSafe(F.col("a.contents"))).select(
-        F.coalesce("b.order_id", "a.order_id").alias("order_id"), change.alias("change"),
+        "order_id", change.alias("change"),
         *[F.coalesce(f"{s}.rows", F.lit(0)).alias(f"rows_{n}") for s, n in (("b", "before"), ("a", "after"))],
         *[F.coalesce(f"{s}.total", zero).alias(f"amount_{n}") for s, n in (("b", "before"), ("a", "after"))],
         F.when(change == "changed", differ).alias("changed_columns"))

@@ -66,3 +66,10 @@ def test_fact_changes_compare_rows_as_multisets(spark):
 @pytest.mark.parametrize("name", ["payment_method_drift", "daily_order_backlog", "orders_with_profile_at_order"])
 def test_jobs_run_on_the_sample_tables(spark, sf_small, name):
     assert getattr(jobs, name)(spark, sf_small).count() > 0
+
+
+def test_fact_changes_shuffle_each_row_once(spark):
+    fact = spark.range(10).selectExpr("id AS order_id", "'placed' AS status", "CAST(id AS decimal(28,2)) AS amount")  # made-up orders
+    changes = monitoring.order_fact_changes(fact, fact.where("order_id > 0"))
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.order_id, r.change) for r in changes.collect()] == [(0, "removed")]
