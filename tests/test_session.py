@@ -15,3 +15,11 @@ def test_tasks_are_small_unless_the_session_says_otherwise(spark, key):
     session.conf.set(key, "48m")
     apply_job_settings(session)
     assert session.conf.get(key) == "48m"
+
+
+def test_a_task_holds_few_shuffled_rows_however_few_partitions_the_session_asks_for(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k")
+    apply_job_settings(session)
+    assert session.range(200_000).groupBy("id").count().rdd.getNumPartitions() > 4

@@ -49,6 +49,19 @@ def test_partitioned_layout_keeps_column_order_and_prunes(spark, lake):
     assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
 
 
+def test_rows_are_computed_once_for_a_partitioned_write(spark, lake):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    src = people(spark, 40, "p")
+    lake.store(src.mapInArrow(counted, src.schema), "people", by_date("day"))
+    assert computed.value == 40
+
+
 def test_bucketed_layout_round_trip(spark, lake):
     src = people(spark, 50, "b")
     back = lake.store(src, "people", by_id("id", buckets=4))
