@@ -57,15 +57,19 @@ def _tasks(groups: list[tuple[str, int, int]], target: int, at_once: int) -> lis
     return out
 
 
-def pack(lake: Lake, name: str, target_size: int = TARGET_SIZE) -> None:
+def pack(lake: Lake, name: str, target_size: int = TARGET_SIZE) -> tuple[int, int]:
     """Rewrite a table until no partition or bucket holds two files that are together smaller than ``target_size``.
 
     Merged files may turn out smaller than their parts, hence the repetition; each one leaves fewer files.
+    Returns the number of files before and after.
     """
+    before = None
     while True:
         groups = file_groups(lake, name).collect()  # one row per partition and bucket
+        files = sum(g.files for g in groups)
+        before = files if before is None else before
         if all(g.two_smallest is None or g.two_smallest >= target_size for g in groups):
-            return
+            return before, files
         version = lake.current_version(name)
         tasks = _tasks([(g.place, g.files, g.bytes) for g in groups], target_size, lake.spark.sparkContext.defaultParallelism)
         places = lake.spark.createDataFrame(tasks, "_place string, _task int, _parts int")
@@ -82,12 +86,12 @@ def pack(lake: Lake, name: str, target_size: int = TARGET_SIZE) -> None:
 
 def maintain(lake: Lake, target_size: int = TARGET_SIZE) -> DataFrame:
     """Pack every served table and drop its unread versions; returns rows, files before and after, and versions left per table."""
-    before = {name: file_groups(lake, name).agg(F.sum("files")).first()[0] or 0 for name in lake.names()}
-    for name in before:
+    files = {}
+    for name in lake.names():
         lake.drop_versions(lake.superseded(name))
-        pack(lake, name, target_size)
+        files[name] = pack(lake, name, target_size)
     rows = [lake.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count", F.lit(files).cast("bigint").alias("files_before"),
-        F.lit(file_groups(lake, name).agg(F.sum("files")).first()[0] or 0).cast("bigint").alias("files_after"),
-        F.lit(len(lake.versions(name))).cast("bigint").alias("versions_left")) for name, files in before.items()]
+        F.lit(name).alias("table_name"), "row_count", F.lit(before).cast("bigint").alias("files_before"),
+        F.lit(after).cast("bigint").alias("files_after"),
+        F.lit(len(lake.versions(name))).cast("bigint").alias("versions_left")) for name, (before, after) in files.items()]
     return reduce(DataFrame.unionByName, rows, lake.spark.createDataFrame([], _REPORT))
