@@ -16,10 +16,13 @@ from ledgerlake.settings import ORDER_STATUSES, PAYMENT_METHODS
 
 
 def _versions(raw: DataFrame) -> DataFrame:
-    """Distinct rows; ``_conflict`` is true where an id has several of them."""
+    """Distinct rows; ``_conflict`` is true where an id has several of them.
+
+    Null ids match each other, so that both sides of the join need the same distinct rows and Spark computes them once.
+    """
     rows = raw.distinct()
-    conflicts = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return rows.join(conflicts.select("id", F.lit(True).alias("_conflict")), on="id", how="left")
+    conflicts = rows.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return rows.join(conflicts.select("_id", F.lit(True).alias("_conflict")), F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
 def _with_reason(rows: DataFrame, raw: DataFrame, rules: Column) -> DataFrame:
@@ -52,7 +55,7 @@ def check_customers(raw_customers: DataFrame) -> DataFrame:
 
 def check_orders(raw_orders: DataFrame, accepted_customers: DataFrame) -> DataFrame:
     """Further reasons: null_date, bad_status (a null status passes), null_customer, unknown_customer."""
-    rows = salted_join(_versions(raw_orders), _parents(accepted_customers, "user_id"), "user_id", "left")
+    rows = salted_join(_versions(raw_orders), _parents(accepted_customers, "user_id"), "user_id", "left", counted=raw_orders)
     return _with_reason(rows, raw_orders, (
         F.when(F.col("order_date").isNull(), F.lit("null_date"))
         .when(_outside("status", ORDER_STATUSES), F.lit("bad_status"))
@@ -62,7 +65,7 @@ def check_orders(raw_orders: DataFrame, accepted_customers: DataFrame) -> DataFr
 
 def check_payments(raw_payments: DataFrame, accepted_orders: DataFrame) -> DataFrame:
     """Further reasons: bad_method (a null method passes), unknown_order."""
-    rows = salted_join(_versions(raw_payments), _parents(accepted_orders, "order_id"), "order_id", "left")
+    rows = salted_join(_versions(raw_payments), _parents(accepted_orders, "order_id"), "order_id", "left", counted=raw_payments)
     return _with_reason(rows, raw_payments, (
         F.when(_outside("payment_method", PAYMENT_METHODS), F.lit("bad_method"))
         .when(F.col("_known").isNull(), F.lit("unknown_order"))))

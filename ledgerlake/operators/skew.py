@@ -36,15 +36,17 @@ def hot_keys(left: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-                hot_share: float = DEFAULT_HOT_SHARE, partitions: int | None = None) -> DataFrame:
+                hot_share: float = DEFAULT_HOT_SHARE, partitions: int | None = None,
+                counted: DataFrame | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with hot left keys split over several tasks.
 
     Supported ``how``: inner, left, left_semi, left_anti. Output columns are
-    those of the plain join.
+    those of the plain join. Hot keys are looked for in ``counted`` if given: the rows
+    that ``left`` is made from, where computing ``left`` a second time would take long.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    found = hot_keys(left, key, hot_share, partitions)
+    found = hot_keys(left if counted is None else counted, key, hot_share, partitions)
     # At most 1 / hot_share rows: read once, so both sides see the same set.
     hot_rows = found.collect()
     hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows, found.schema))

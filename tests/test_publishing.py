@@ -36,6 +36,20 @@ def test_rows_are_accepted_by_hand_worked_rules(spark):
         (103, "unknown_order"), (104, "bad_method"), (105, "unknown_order"), (106, "conflicting_rows"), (106, "conflicting_rows")]
 
 
+def test_raw_rows_are_read_once_to_find_conflicts(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    raw = raw_tables(spark, CUSTOMERS, ORDERS, PAYMENTS).customers
+    checked = acceptance.check_customers(raw.mapInArrow(counted, raw.schema))
+    assert rows(checked, "id", "reason") == [(1, None), (2, None), (3, "conflicting_rows"), (3, "conflicting_rows")]
+    assert computed.value == len(CUSTOMERS)
+
+
 def test_published_marts_pass_every_test(spark):
     lake = Lake.fresh(spark, "publish")
     publishing.publish_tested_marts(lake, raw_tables(spark, CUSTOMERS, ORDERS, PAYMENTS), STAMP)

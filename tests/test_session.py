@@ -23,3 +23,11 @@ def test_a_task_holds_few_shuffled_rows_however_few_partitions_the_session_asks_
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k")
     apply_job_settings(session)
     assert session.range(200_000).groupBy("id").count().rdd.getNumPartitions() > 4
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    folder = str(tmp_path / "by_day")
+    spark.range(120).selectExpr("id", "id AS day").write.partitionBy("day").parquet(folder)
+    session = spark.newSession()
+    apply_job_settings(session)
+    assert session.read.parquet(folder).rdd.getNumPartitions() <= 10

@@ -24,6 +24,11 @@ def test_same_rows_as_plain_join(sides, how):
     assert rows(salted_join(left, right, "k", how)) == rows(left.join(right, "k", how))
 
 
+def test_hot_keys_of_other_rows_change_nothing(sides):
+    left, right = sides
+    assert rows(salted_join(left, right, "k", counted=left.where("k <> 7"))) == rows(left.join(right, "k", "left"))
+
+
 def test_hot_key_found_and_split(sides):
     left, _ = sides
     hot = {r["_hot_key"]: r["_salts"] for r in hot_keys(left, "k", hot_share=0.1, partitions=8).collect()}
