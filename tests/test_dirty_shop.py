@@ -90,6 +90,19 @@ def test_exactly_five_tests_fail(shop):
     ])
 
 
+def test_key_and_null_tests_share_one_read(spark, shop):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    fact = shop["fct_orders"]
+    checks.check_suite(shop | {"fct_orders": fact.mapInArrow(counted, fact.schema)}).collect()
+    assert computed.value == 2 * 4  # once for those tests, once for the relationship
+
+
 def test_check_details(shop):
     assert rows(checks.check_unique(shop)) == [("stg_payments", "payment_id", 105, 2)]
     assert rows(checks.check_accepted_values(shop)) == sorted_rows([
